@@ -83,13 +83,22 @@ def gold_municipality_year(silver: DataFrame) -> DataFrame:
     return select_existing(silver, GOLD_MUNICIPALITY_COLUMNS)
 
 
+def exact_mean(column: str) -> Column:
+    """Mean computed on decimals, so it does not depend on the order in which
+    partial sums meet; falls back to a double mean if a value does not fit
+    ``decimal(38,10)``. Halves of the 2-place rounding then round the same
+    way on every run and partitioning."""
+    dec = F.col(column).try_cast("decimal(38,10)")
+    return F.when(F.count(column) == F.count(dec), F.avg(dec).cast("double")).otherwise(F.avg(column))
+
+
 def _rate_summary(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
     met = (F.count_if(F.col(S.MET)) if S.MET in silver.columns else F.count(S.CODE))
     return (silver.where(present).groupBy(*keys).agg(
-        round_half_even(F.avg(S.RATE)).alias("taxa_media"),
+        round_half_even(exact_mean(S.RATE)).alias("taxa_media"),
         F.min(S.RATE).alias("taxa_minima"),
         F.max(S.RATE).alias("taxa_maxima"),
         F.count_distinct(S.CODE).alias("qtd_municipios"),
