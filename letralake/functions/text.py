@@ -46,15 +46,45 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Expressions over a named column are built from SQL text: one call into the
+# JVM per expression instead of one per literal, which keeps plan building
+# fast for the wide per-column cleaning steps.
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_str(text: str) -> str:
+    return "r'" + text + "'"
+
+
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "\\'") + "'" for t in NULL_TOKENS)
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, {_sql_str(_STRIP_RE)}, '')"
+
+
+def _parse_sql(x: str, decimal_comma: bool) -> str:
+    pattern = _sql_str(NUMBER_COMMA_RE if decimal_comma else NUMBER_RE)
+    text = f"replace({x}, ',', '.')" if decimal_comma else x
+    value = f"try_cast({text} AS DOUBLE)"
+    return (f"CASE WHEN {x} RLIKE {pattern} AND NOT isnan({value}) "
+            f"AND abs({value}) != double('infinity') THEN {value} END")
+
+
 def null_tokens_to_null(c: str | Column) -> Column:
     """Null when the text equals one of :data:`NULL_TOKENS`, else unchanged."""
-    c = col_of(c)
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {_q(c)} IN ({_TOKENS_SQL}) THEN NULL ELSE {_q(c)} END")
     return F.when(c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col_of(c), _STRIP_RE, "")
+    if isinstance(c, str):
+        return F.expr(_strip_sql(_q(c)))
+    return F.regexp_replace(c, _STRIP_RE, "")
 
 
 def is_number(c: str | Column, decimal_comma: bool = False) -> Column:
@@ -64,7 +94,8 @@ def is_number(c: str | Column, decimal_comma: bool = False) -> Column:
 
 def parse_decimal(c: str | Column, decimal_comma: bool = False) -> Column:
     """Parse a decimal number; anything else, NaN or infinity gives null."""
-    c = col_of(c)
+    if isinstance(c, str):
+        return F.expr(_parse_sql(_q(c), decimal_comma))
     text = F.replace(c, F.lit(","), F.lit(".")) if decimal_comma else c
     value = text.try_cast("double")
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
@@ -74,6 +105,8 @@ def parse_decimal(c: str | Column, decimal_comma: bool = False) -> Column:
 def cast_year(c: str | Column) -> Column:
     """Year text to int: a decimal number, blanks allowed around it,
     truncated toward zero; null if not a number or out of int range."""
+    if isinstance(c, str):
+        return F.expr(f"try_cast(({_parse_sql(_strip_sql(_q(c)), False)}) AS INT)")
     return parse_decimal(strip(c)).try_cast("int")
 
 

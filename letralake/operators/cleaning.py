@@ -22,6 +22,8 @@ How it maps onto Spark at scale:
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def read_rows(tables: LandingTables, spec: S.FileSpec, accepted_only: bool = Fal
     adds the file's rejection reason (``_motivo``) and, per text column to
     fill, whether the file's header has it (``_tem_<col>``).
     """
-    files = file_catalog(tables.landed).where(F.col("ramo") == spec.branch)
+    files = tables.catalog.where(F.col("ramo") == spec.branch)
     if accepted_only:
         files = files.where(F.col("motivo").isNull())
     rows = tables.rows(spec.branch)
@@ -124,7 +126,7 @@ def infer_column_types(tables: LandingTables, spec: S.FileSpec,
         for m in spec.measures])))
     if not header_only:
         return long
-    headers = (file_catalog(tables.landed)
+    headers = (tables.catalog
                .where((F.col("ramo") == spec.branch) & F.col("motivo").isNull())
                .select(F.col("path").alias(S.SOURCE_FILE), "colunas"))
     return (long.join(headers, S.SOURCE_FILE)
@@ -228,29 +230,54 @@ class Cleaning:
         self.decimal_comma = decimal_comma
 
     def raw(self) -> DataFrame:
+        return self._raw
+
+    @cached_property
+    def _raw(self) -> DataFrame:
         return read_rows(self.tables, self.spec, accepted_only=True, with_file_info=True)
 
     def deduped(self) -> DataFrame:
         """Kept rows, code stripped and year cast; other values as read."""
-        return dedupe_keep_last(with_keys(self.raw()))
+        return self._deduped
+
+    @cached_property
+    def _deduped(self) -> DataFrame:
+        return dedupe_keep_last(with_keys(self._raw))
 
     def types(self) -> DataFrame:
+        return self._types
+
+    @cached_property
+    def _types(self) -> DataFrame:
         return infer_column_types(self.tables, self.spec, self.decimal_comma, header_only=False)
 
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        return parse_measures(self._deduped, self.spec, self.decimal_comma)
+
     def plan(self) -> DataFrame:
-        parsed = parse_measures(self.deduped(), self.spec, self.decimal_comma)
-        return imputation_plan(parsed, self.types(), self.spec)
+        return self._plan
+
+    @cached_property
+    def _plan(self) -> DataFrame:
+        return imputation_plan(self._parsed, self._types, self.spec)
 
     def imputed(self, file_pass: bool = True) -> DataFrame:
-        parsed = parse_measures(self.deduped(), self.spec, self.decimal_comma)
-        plan = imputation_plan(parsed, self.types(), self.spec)
-        return apply_fills(parsed, plan, self.spec, file_pass=file_pass)
+        return apply_fills(self._parsed, self._plan, self.spec, file_pass=file_pass)
 
     def filled(self) -> DataFrame:
+        return self._filled
+
+    @cached_property
+    def _filled(self) -> DataFrame:
         return fill_categorical(self.imputed(), self.spec)
 
     def validated(self) -> DataFrame:
-        return validate_code(self.filled())
+        return self._validated
+
+    @cached_property
+    def _validated(self) -> DataFrame:
+        return validate_code(self._filled)
 
     def cleaned(self, run_ts: Column | None = None) -> DataFrame:
         """The cleaned rows without file columns, stamped with the run time."""

@@ -20,7 +20,7 @@ from letralake.operators import cleaning as C
 from letralake.operators import metrics as M
 from letralake.operators import quality as Q
 from letralake.plans import pipeline as P
-from letralake.session import work_folder
+from letralake.session import checkpoint_dir, work_folder
 from letralake.sinks import parquet as K
 from letralake.sources import bronze as B
 from letralake.sources import landed as L
@@ -170,7 +170,12 @@ def cross_file_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.silver_rows(_tables(spark, tables_dir))
+    """Silver rows checkpointed once to the shared checkpoint folder, so
+    analyses that use them in several branches (scalar subqueries, ranks,
+    fits) read the saved rows instead of recomputing the cleaning lineage
+    in each branch, and a lost executor does not replay the cleaning."""
+    checkpoint_dir(spark)
+    return P.silver_rows(_tables(spark, tables_dir)).checkpoint(eager=True)
 
 
 def national_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ broadcast threshold and fall back to a sort-merge join beyond it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ class LandingTables:
     def rows(self, branch: str) -> DataFrame:
         return self.indicator_rows if branch == S.INDICATOR else self.target_rows
 
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """:func:`file_catalog` of ``landed``, built once per instance."""
+        return file_catalog(self.landed)
+
 
 def load_landing(spark: SparkSession, folder: str) -> LandingTables:
     """Open the landing tables stored as Parquet under ``folder``."""
