@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -83,13 +83,13 @@ def publish_if_nonempty(df: DataFrame, path: str) -> int:
     """Write ``df`` to ``path`` unless it is empty; return its row count.
 
     An empty dataset writes nothing, so earlier output stays in place. The
-    count is observed during the write itself rather than by a second job.
+    count is read back from the written files' Parquet footers, so the
+    dataset is not computed a second time.
     """
     if df.isEmpty():
         return 0
-    rows = Observation("published")
-    df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(rows.get["rows"])
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def read_parquet_folder(spark: SparkSession, path: str, schema: str | None = None,
@@ -138,7 +138,6 @@ def sql_over_lake(spark: SparkSession, statements: Mapping[str, str], out_root:
     rows = []
     for name, text in statements.items():
         target = f"{out_root.rstrip('/')}/{name}"
-        count = Observation(f"sql_{name}")
-        spark.sql(text).observe(count, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
-        rows.append((name, target, int(count.get["rows"])))
+        spark.sql(text).write.mode("overwrite").parquet(target)
+        rows.append((name, target, spark.read.parquet(target).count()))
     return spark.createDataFrame(rows, "consulta string, pasta string, linhas bigint")
