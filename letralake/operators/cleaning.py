@@ -12,9 +12,10 @@ How it maps onto Spark at scale:
   it as a partial ``WindowGroupLimit`` before the shuffle, so repeated keys
   collapse map-side and a hot key never reaches one task whole;
 * medians are exact and come from a value histogram per
-  ``(file, group, column, value)`` that is aggregated map-side, then
-  ``percentile(value, 0.5, frequency)``; memory grows with distinct values,
-  never with rows, so a file or state holding a third of the data is fine;
+  ``(file, group, column, value)`` that is aggregated map-side, then a
+  running count over the sorted histogram; work and memory grow with
+  distinct values, never with rows, so a file or state holding a third of
+  the data is fine;
 * the file-wide median of the already state-filled column is derived from
   the same histogram plus one weighted entry per filled group, so the big
   table is joined back to the fills exactly once.
@@ -134,6 +135,21 @@ def infer_column_types(tables: LandingTables, spec: S.FileSpec,
             .select(S.SOURCE_FILE, "coluna", "numerica", "nulos"))
 
 
+def weighted_median(hist: DataFrame, group: list[str], value: str, weight: str,
+                    out: str) -> DataFrame:
+    """Exact median per group from a histogram with one row per distinct
+    value: the mean of the values at positions floor((n+1)/2) and
+    floor(n/2)+1 of the sorted multiset. A running count over the sorted
+    histogram finds both; the window holds one row per distinct value."""
+    ordered = Window.partitionBy(*group).orderBy(value)
+    cum = F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    marked = hist.select(*group, value, cum.alias("_cum"), total.alias("_n"))
+    lower = F.min(F.when(F.col("_cum") >= F.floor((F.col("_n") + 1) / 2), F.col(value)))
+    upper = F.min(F.when(F.col("_cum") >= F.floor(F.col("_n") / 2) + 1, F.col(value)))
+    return marked.groupBy(*group).agg(((lower + upper) / 2).alias(out))
+
+
 def imputation_plan(deduped: DataFrame, types: DataFrame, spec: S.FileSpec) -> DataFrame:
     """One row per (file, group, measure) that holds nulls, with the medians
     that fill them.
@@ -150,18 +166,16 @@ def imputation_plan(deduped: DataFrame, types: DataFrame, spec: S.FileSpec) -> D
     observed = hist.where(F.col("valor").isNotNull())
     nulls = (hist.where(F.col("valor").isNull())
              .select(S.SOURCE_FILE, "_grupo", "coluna", F.col("n").alias("nulos")))
-    by_group = (observed.where(F.col("_grupo").isNotNull())
-                .groupBy(S.SOURCE_FILE, "_grupo", "coluna")
-                .agg(F.percentile("valor", 0.5, F.col("n")).alias("mediana_uf")))
+    by_group = weighted_median(observed.where(F.col("_grupo").isNotNull()),
+                               [S.SOURCE_FILE, "_grupo", "coluna"], "valor", "n", "mediana_uf")
     # Null groups never match here, so their rows fall through to the file pass.
     fills = nulls.join(by_group, [S.SOURCE_FILE, "_grupo", "coluna"], "left")
     group_filled = (fills.where(F.col("mediana_uf").isNotNull())
                     .select(S.SOURCE_FILE, "coluna", F.col("mediana_uf").alias("valor"),
                             F.col("nulos").alias("n")))
-    file_median = (observed.select(S.SOURCE_FILE, "coluna", "valor", "n")
-                   .unionByName(group_filled)
-                   .groupBy(S.SOURCE_FILE, "coluna")
-                   .agg(F.percentile("valor", 0.5, F.col("n")).alias("mediana_arquivo")))
+    file_hist = (observed.select(S.SOURCE_FILE, "coluna", "valor", "n").unionByName(group_filled)
+                 .groupBy(S.SOURCE_FILE, "coluna", "valor").agg(F.sum("n").alias("n")))
+    file_median = weighted_median(file_hist, [S.SOURCE_FILE, "coluna"], "valor", "n", "mediana_arquivo")
     return (fills.join(file_median, [S.SOURCE_FILE, "coluna"], "left")
             .join(types.select(S.SOURCE_FILE, "coluna", "numerica"), [S.SOURCE_FILE, "coluna"], "left")
             .withColumn("numerica", F.coalesce("numerica", F.lit(False))))

@@ -28,11 +28,11 @@ def rows_before(hist: DataFrame, by: Sequence[str], value: str, weight: str,
     by = list(by)
     fractions = [i / buckets for i in range(1, buckets)]
     # The bucket bounds are value quantiles of the histogram: at most
-    # ``buckets - 1`` numbers, fetched once and inlined as a literal array.
+    # ``buckets - 1`` numbers, fetched once; rows find their bucket by a
+    # binary search on the executors.
     bounds = hist.agg(F.percentile_approx(value, fractions, 10 * buckets)).first()[0] or []
-    literal = F.array(*[F.lit(float(b)) for b in sorted(set(bounds))]) if bounds else F.array().cast("array<double>")
-    bucket = F.size(F.filter(literal, lambda b: b < F.col(value)))
-    hist = hist.withColumn("_bucket", bucket)
+    splits = [float("-inf")] + sorted(set(float(b) for b in bounds)) + [float("inf")]
+    hist = _bucketize(hist.withColumn("_v", F.col(value).cast("double")), "_v", splits).drop("_v")
     order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     offsets = (hist.groupBy(*by, "_bucket").agg(F.sum(weight).alias("_in_bucket"))
                .withColumn("_offset", F.coalesce(
@@ -51,6 +51,15 @@ def rows_before(hist: DataFrame, by: Sequence[str], value: str, weight: str,
             .drop("_bucket", "_offset", "_within"))
 
 
+def _bucketize(df: DataFrame, column: str, splits: list[float]) -> DataFrame:
+    """``_bucket`` = index of the split interval holding ``column``; equal
+    values share a bucket and buckets grow with the value."""
+    from pyspark.ml.feature import Bucketizer
+    if len(splits) < 3:
+        return df.withColumn("_bucket", F.lit(0.0))
+    return Bucketizer(splits=splits, inputCol=column, outputCol="_bucket").transform(df)
+
+
 def competition_rank(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "rank",
                      descending: bool = True, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``out`` = 1 + rows of the same ``by`` group with a strictly
