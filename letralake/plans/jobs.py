@@ -270,11 +270,15 @@ def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _gold_dataset(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Build Silver, publish one Gold dataset from it, return it as stored."""
     paths = _lake(spark, name)
-    silver = P.build_silver(_tables(spark, tables_dir), paths.silver)
-    K.publish_if_nonempty(P.gold_datasets(silver)[name], paths.gold(name))
+    P.build_silver(_tables(spark, tables_dir), paths.silver)
+    P.build_gold(spark, paths, only=(name,))
     stored = P.read_gold(spark, paths, name)
-    return stored if stored is not None else P.gold_datasets(silver)[name].limit(0)
+    if stored is not None:
+        return stored
+    silver = P.read_silver(spark, paths.silver)
+    return P.gold_datasets(silver if silver is not None else P.empty_silver(spark), (name,))[name].limit(0)
 
 
 def gold_municipality_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,30 +96,41 @@ def build_silver(tables: LandingTables, silver_path: str, run_ts: Column | None
     return silver if silver is not None else empty_silver(spark)
 
 
-def gold_datasets(silver: DataFrame) -> dict[str, DataFrame]:
-    """The four Gold datasets, all from the same Silver snapshot."""
-    return {
-        S.GOLD_MUNICIPALITY_YEAR: M.gold_municipality_year(silver),
-        S.GOLD_STATE_TREND: M.gold_state_trend(silver),
-        S.GOLD_TARGET_COMPARISON: M.gold_target_comparison(silver),
-        S.GOLD_RANKING: M.gold_ranking(silver),
-    }
+GOLD_BUILDERS = {
+    S.GOLD_MUNICIPALITY_YEAR: M.gold_municipality_year,
+    S.GOLD_STATE_TREND: M.gold_state_trend,
+    S.GOLD_TARGET_COMPARISON: M.gold_target_comparison,
+    S.GOLD_RANKING: M.gold_ranking,
+}
+
+
+def gold_datasets(silver: DataFrame, only: tuple[str, ...] = S.GOLD_DATASETS) -> dict[str, DataFrame]:
+    """The Gold datasets named in ``only``, all from the same Silver snapshot."""
+    return {name: build(silver) for name, build in GOLD_BUILDERS.items() if name in only}
 
 
 GOLD_SUMMARY_DDL = "dataset string, linhas bigint, publicado boolean"
 
 
-def build_gold(spark: SparkSession, paths: LakePaths) -> DataFrame:
+def build_gold(spark: SparkSession, paths: LakePaths,
+               only: tuple[str, ...] = S.GOLD_DATASETS) -> DataFrame:
     """Publish each non-empty Gold dataset under its name; report row counts.
 
-    Stops without writing when Silver is missing or empty.
+    Stops without writing when Silver is missing or empty. ``only`` limits
+    the run to some of the datasets.
     """
     silver = read_silver(spark, paths.silver)
     if silver is None or silver.isEmpty():
         return spark.createDataFrame([], GOLD_SUMMARY_DDL)
+    # With Silver non-empty, the row-level datasets are non-empty too (the
+    # latest year has rows); the state trend needs a row with a state, which
+    # a partition-pruned probe answers.
+    has_state = not silver.where(F.col(S.STATE).isNotNull() & F.col(S.YEAR).isNotNull()).isEmpty()
+    known = {S.GOLD_MUNICIPALITY_YEAR: True, S.GOLD_STATE_TREND: has_state,
+             S.GOLD_TARGET_COMPARISON: True, S.GOLD_RANKING: True}
     summary = []
-    for name, df in gold_datasets(silver).items():
-        rows = publish_if_nonempty(df, paths.gold(name))
+    for name, df in gold_datasets(silver, only).items():
+        rows = publish_if_nonempty(df, paths.gold(name), nonempty=known[name])
         summary.append((name, rows, rows > 0))
     return spark.createDataFrame(summary, GOLD_SUMMARY_DDL)
 

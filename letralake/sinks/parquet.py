@@ -12,6 +12,7 @@ small ones, so no single task writes a third of the data.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,27 @@ def folder_layout(spark: SparkSession, path: str) -> str:
     return "partitioned" if partitioned else ("flat" if flat else "empty")
 
 
+# Smallest shuffle partition AQE may coalesce to while writing partitioned
+# tables. With the 1 MB default a small table collapses into one writer task
+# that opens every partition's file in turn; at scale the advisory size
+# (64 MB) governs and this has no effect.
+WRITE_MIN_PARTITION_SIZE = "64KB"
+_MIN_PARTITION_KEY = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
+@contextmanager
+def _session_setting(spark: SparkSession, key: str, value: str):
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write Parquet in ``col=value`` folders, replacing only the partitions
     present in ``df``. Null partition values go to Spark's default
@@ -55,9 +77,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -
     spark = df.sparkSession
     if folder_layout(spark, path) in ("flat", "mixed"):
         raise LayoutConflict(f"{path} holds unpartitioned data; refusing to add partitions")
-    (df.hint("rebalance", *partition_cols)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    with _session_setting(spark, _MIN_PARTITION_KEY, WRITE_MIN_PARTITION_SIZE):
+        (df.hint("rebalance", *partition_cols)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_cols).parquet(path))
 
 
 def write_unpartitioned(df: DataFrame, path: str) -> None:
@@ -79,14 +102,17 @@ def write_table(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) ->
     return "flat"
 
 
-def publish_if_nonempty(df: DataFrame, path: str) -> int:
+def publish_if_nonempty(df: DataFrame, path: str, nonempty: bool | None = None) -> int:
     """Write ``df`` to ``path`` unless it is empty; return its row count.
 
-    An empty dataset writes nothing, so earlier output stays in place. The
-    count is read back from the written files' Parquet footers, so the
-    dataset is not computed a second time.
+    An empty dataset writes nothing, so earlier output stays in place. A
+    caller that knows the answer from cheaper facts passes ``nonempty`` and
+    saves the emptiness probe. The count is read back from the written
+    files' Parquet footers, so the dataset is not computed a second time.
     """
-    if df.isEmpty():
+    if nonempty is None:
+        nonempty = not df.isEmpty()
+    if not nonempty:
         return 0
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path).count()
