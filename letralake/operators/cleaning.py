@@ -38,7 +38,8 @@ from letralake.functions import (
     parse_decimal,
     strip,
 )
-from letralake.sources.landed import LandingTables, file_catalog
+from letralake.session import checkpoint_dir
+from letralake.sources.landed import LandingTables
 
 _RN = "_rn"
 
@@ -48,18 +49,19 @@ def _has(col: str) -> str:
 
 
 def read_rows(tables: LandingTables, spec: S.FileSpec, accepted_only: bool = False,
-              with_file_info: bool = False) -> DataFrame:
+              with_file_info: bool = False, map_tokens: bool = True) -> DataFrame:
     """Rows of the files routed to ``spec.branch``, null tokens as nulls.
 
     ``accepted_only`` keeps only files the cleaning accepts. ``with_file_info``
     adds the file's rejection reason (``_motivo``) and, per text column to
-    fill, whether the file's header has it (``_tem_<col>``).
+    fill, whether the file's header has it (``_tem_<col>``). Without
+    ``map_tokens`` values are left exactly as read.
     """
     files = tables.catalog.where(F.col("ramo") == spec.branch)
     if accepted_only:
         files = files.where(F.col("motivo").isNull())
     rows = tables.rows(spec.branch)
-    values = [null_tokens_to_null(c).alias(c) for c in spec.columns]
+    values = [(null_tokens_to_null(c) if map_tokens else F.col(c)).alias(c) for c in spec.columns]
     if not with_file_info:
         return (rows.join(files.select("file_id"), "file_id", "left_semi")
                 .select(S.SOURCE_FILE, S.LINE_NO, *values))
@@ -256,7 +258,21 @@ class Cleaning:
 
     @cached_property
     def _deduped(self) -> DataFrame:
-        return dedupe_keep_last(with_keys(self._raw))
+        """Keep-last rows, checkpointed once to the shared checkpoint folder.
+
+        Only the keys are prepared before the shuffle; the other columns'
+        null tokens are mapped on the reduce side. Three branches read the
+        result (histogram, fills, output), so it is saved once instead of
+        scanning and shuffling the rows once per branch.
+        """
+        raw = read_rows(self.tables, self.spec, accepted_only=True, with_file_info=True,
+                        map_tokens=False)
+        keyed = with_keys(raw.withColumns({S.CODE: null_tokens_to_null(S.CODE),
+                                           S.YEAR: null_tokens_to_null(S.YEAR)}))
+        rest = [c for c in self.spec.columns if c not in (S.CODE, S.YEAR)]
+        kept = dedupe_keep_last(keyed).withColumns({c: null_tokens_to_null(c) for c in rest})
+        checkpoint_dir(kept.sparkSession)
+        return kept.checkpoint(eager=True)
 
     def types(self) -> DataFrame:
         return self._types
