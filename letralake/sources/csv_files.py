@@ -1,0 +1,75 @@
+"""Read landed CSV files into the row-table layout the cleaning expects.
+
+Files of one source may order or spell their header differently, and a
+multi-file CSV read binds columns by position. Files are therefore grouped
+by their header line and each group is read with its own column order, the
+columns are named by their normalised header names, and the groups are
+unioned by name (a column missing from a file is null in its rows). The
+loop runs over header variants, never over files.
+
+Each row gets ``source_file`` and a 1-based ``line_no`` in file order:
+rows are numbered within each split of a file and offset by the rows of the
+file's earlier splits, so no task ever holds a whole large file.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from letralake.functions import normalize_name_py
+
+
+class HeaderCollision(ValueError):
+    """Two header names of one file normalise to the same column name."""
+
+
+def _schema(header_line: str, sep: str) -> StructType:
+    names = [normalize_name_py(n) for n in header_line.split(sep)]
+    if len(set(names)) != len(names):
+        raise HeaderCollision(f"header {header_line!r} gives repeated names {names}")
+    return StructType([StructField(n, StringType()) for n in names])
+
+
+def read_delimited(spark: SparkSession, files: DataFrame, sep: str = ";",
+                   encoding: str = "ISO-8859-1") -> DataFrame:
+    """Rows of the CSV files listed in ``files`` (columns ``path``,
+    ``header_line``), every value as text, with ``source_file`` and
+    ``line_no``. Empty fields are null; other null tokens are left for the
+    cleaning to map."""
+    variants = (files.where(F.col("header_line").isNotNull())
+                .groupBy("header_line").agg(F.collect_list("path").alias("paths"))
+                .collect())
+    frames = []
+    for variant in variants:
+        rows = (spark.read.schema(_schema(variant.header_line, sep))
+                .option("header", "true").option("sep", sep).option("encoding", encoding)
+                .option("mode", "PERMISSIVE")
+                .csv(variant.paths))
+        frames.append(rows.select(
+            "*",
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_seq")))
+    if not frames:
+        return spark.createDataFrame([], "source_file string, line_no bigint")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return with_line_numbers(out)
+
+
+def with_line_numbers(rows: DataFrame) -> DataFrame:
+    """Add a 1-based ``line_no`` per ``source_file`` from ``_block`` (split
+    start) and ``_seq`` (increasing within a split)."""
+    in_split = F.row_number().over(Window.partitionBy("source_file", "_block").orderBy("_seq"))
+    per_split = rows.groupBy("source_file", "_block").agg(F.count("*").alias("_n"))
+    offsets = per_split.withColumn("_offset", F.coalesce(F.sum("_n").over(
+        Window.partitionBy("source_file").orderBy("_block")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+    numbered = (rows.withColumn("_in_split", in_split)
+                .join(offsets, ["source_file", "_block"])
+                .withColumn("line_no", (F.col("_offset") + F.col("_in_split")).cast("bigint")))
+    data = [c for c in rows.columns if c not in ("source_file", "_block", "_seq")]
+    return numbered.select("source_file", "line_no", *data)

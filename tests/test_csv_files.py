@@ -1,0 +1,55 @@
+"""Reading real landed CSV files; the file contents are made up for the test."""
+
+import os
+
+import pytest
+
+from letralake.sources.csv_files import HeaderCollision, read_delimited
+
+
+def _write(path, text):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "wb") as f:
+        f.write(text.encode("latin-1"))
+
+
+def test_headers_align_by_name_and_lines_keep_file_order(spark, scratch):
+    a = f"{scratch}/landing/indicador_alfabetizacao/a.csv"
+    b = f"{scratch}/landing/indicador_alfabetizacao/b.csv"
+    _write(a, "CO_MUNICIPIO;NO_MUNICIPIO;Ano;Taxa Alfabetização\n"
+              "1000001;São Paulo;2020;80,5\n1000002;\"Vila; Nova\";2020;\n1000001;São Paulo;2020;81\n")
+    _write(b, "Taxa Alfabetização;Ano;CO_MUNICIPIO\n70;2021;1000003\n")
+    files = spark.createDataFrame(
+        [(f"file://{a}", "CO_MUNICIPIO;NO_MUNICIPIO;Ano;Taxa Alfabetização"),
+         (f"file://{b}", "Taxa Alfabetização;Ano;CO_MUNICIPIO")], "path string, header_line string")
+    rows = read_delimited(spark, files).collect()
+    got = sorted((r.source_file.rsplit("/", 1)[-1], r.line_no, r.co_municipio, r.no_municipio, r.ano,
+                  r.taxa_alfabetizacao) for r in rows)
+    assert got == [
+        ("a.csv", 1, "1000001", "São Paulo", "2020", "80,5"),
+        ("a.csv", 2, "1000002", "Vila; Nova", "2020", None),
+        ("a.csv", 3, "1000001", "São Paulo", "2020", "81"),
+        ("b.csv", 1, "1000003", None, "2021", "70"),
+    ]
+
+
+def test_colliding_header_names_fail_clearly(spark, scratch):
+    path = f"{scratch}/x.csv"
+    _write(path, "Ano;ANO\n1;2\n")
+    files = spark.createDataFrame([(f"file://{path}", "Ano;ANO")], "path string, header_line string")
+    with pytest.raises(HeaderCollision):
+        read_delimited(spark, files)
+
+
+def test_line_numbers_span_splits(spark, scratch):
+    path = f"{scratch}/big.csv"
+    _write(path, "co_municipio;ano\n" + "".join(f"{1000000 + i};{i}\n" for i in range(1, 2001)))
+    files = spark.createDataFrame([(f"file://{path}", "co_municipio;ano")], "path string, header_line string")
+    key = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "2048")
+    try:
+        rows = read_delimited(spark, files).collect()
+    finally:
+        spark.conf.set(key, previous)
+    assert sorted((r.line_no, int(r.ano)) for r in rows) == [(i, i) for i in range(1, 2001)]
