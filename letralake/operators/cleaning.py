@@ -317,7 +317,7 @@ class Cleaning:
                 .select(*self.spec.output))
 
     def stage(self, name: str) -> DataFrame:
-        """A named intermediate stage, with its contract columns."""
+        """A named intermediate stage with the file columns and the raw-table columns."""
         frames = {
             "dedupe": self.deduped,
             "group_median": lambda: self.imputed(file_pass=False),
