@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from letralake import schema as S
 from letralake.operators import metrics as M
 from letralake.operators import quality as Q
-from letralake.operators.cleaning import clean_indicator, clean_targets
+from letralake.operators.cleaning import Cleaning, valid_row
 from letralake.sinks.parquet import (
     publish_if_nonempty,
     read_parquet_folder,
@@ -66,10 +66,14 @@ def silver_rows(tables: LandingTables, run_ts: Column | None = None,
     rows at all the EXISTS guard empties the result.
     """
     ts = run_ts if run_ts is not None else F.current_timestamp()
-    indicator = clean_indicator(tables, run_ts=ts)
-    targets = clean_targets(tables, run_ts=ts)
+    indicator = Cleaning(tables, S.INDICATOR_SPEC).cleaned(ts)
+    target_cleaning = Cleaning(tables, S.TARGET_SPEC)
+    targets = target_cleaning.cleaned(ts)
+    # Imputation never drops rows, so cleaned targets exist exactly when a
+    # saved keep-last row passes validation: a cheap probe of saved rows.
+    has_targets = target_cleaning.deduped().where(valid_row()).exists()
     return (M.integrate(indicator, targets, unknown_as_null=unknown_as_null)
-            .where(targets.exists())
+            .where(has_targets)
             .select(*S.SILVER_COLUMNS))
 
 
