@@ -23,12 +23,17 @@ from letralake.sources import bronze as B
 from letralake.sources.landed import LandingTables, load_landing
 
 
+# Columns of a landed-file listing.
+LISTING_DDL = ("file_id bigint, path string, size_bytes bigint, modified_at timestamp, "
+               "header_line string, file_format string")
+
+
 def listing_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                    files_per_batch: int = 1) -> DataFrame:
     """Stream the listing Parquet files matching ``pattern`` in ``folder``
-    as they appear, oldest first."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (spark.readStream.schema(schema)
+    as they appear, oldest first. The schema is fixed, so the stream can
+    start before the first listing lands."""
+    return (spark.readStream.schema(LISTING_DDL)
             .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false")
