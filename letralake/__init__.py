@@ -1,0 +1 @@
+"""Literacy lake on Spark: landing, per-file cleaning, Silver, Gold and quality checks."""

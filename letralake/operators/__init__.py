@@ -1,0 +1 @@
+"""Cleaning, integration, Gold datasets, ranks, quality checks and analyses."""

@@ -1,0 +1 @@
+"""Parquet sinks, catalog registration and SQL over the lake."""

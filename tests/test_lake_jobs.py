@@ -42,3 +42,13 @@ def test_registered_tables_see_every_partition(spark, data_dir, scratch):
     assert report[S.SILVER_TABLE] == (partitions, silver.count())
     assert report[S.GOLD_STATE_TREND] == (0, spark.read.parquet(paths.gold(S.GOLD_STATE_TREND)).count())
     assert spark.sql(f"SELECT count(*) FROM lake_test.{S.SILVER_TABLE}").first()[0] == silver.count()
+
+
+def test_latest_year_reads_only_its_partitions(spark, data_dir, scratch):
+    from letralake.operators import metrics as M
+    tables = load_landing(spark, f"{data_dir}/sf0.001")
+    silver = P.build_silver(tables, f"{scratch}/silver")
+    plan = M.gold_target_comparison(silver)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ano" in plan and "subquery" in plan.lower()
+    latest = silver.agg(F.max(S.YEAR)).first()[0]
+    assert {r.ano for r in M.gold_target_comparison(silver).collect()} == {latest}
