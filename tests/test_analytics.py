@@ -115,3 +115,31 @@ def test_attainment_model_beats_majority_on_held_out_year(spark):
     accuracy = sum(r.previsto == r.real for r in out) / len(out)
     majority = max(sum(r.real for r in out), sum(not r.real for r in out)) / len(out)
     assert accuracy > majority + 0.1
+
+
+def test_sketches_hold_their_bounds_on_given_tables(spark, data_dir):
+    from letralake.plans import pipeline as P
+    from letralake.sources.landed import load_landing
+    silver = P.silver_rows(load_landing(spark, f"{data_dir}/sf0.01")).checkpoint(eager=True)
+    rates = {}
+    codes = {}
+    for r in silver.select("uf", "ano", "co_municipio", "taxa_alfabetizacao").collect():
+        if r.uf is None or r.ano is None:
+            continue
+        codes.setdefault((r.uf, r.ano), set()).add(r.co_municipio)
+        if r.taxa_alfabetizacao is not None:
+            rates.setdefault((r.uf, r.ano), []).append(r.taxa_alfabetizacao)
+    for r in A.approx_state_rate_quantiles(silver).collect():
+        vals = rates[(r.uf, r.ano)]
+        n = len(vals)
+        for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            assert sum(x < v for x in vals) <= q * n + 0.01 * n
+            assert sum(x <= v for x in vals) >= q * n - 0.01 * n
+    errors = []
+    for r in A.approx_distinct_municipalities(silver).collect():
+        exact = len(codes[(r.uf, r.ano)])
+        if exact <= 100:
+            assert r.estimativa == exact
+        assert abs(r.estimativa - exact) <= 0.05 * exact
+        errors.append(abs(r.estimativa - exact) / exact)
+    assert sum(errors) / len(errors) <= 0.02
