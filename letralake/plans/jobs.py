@@ -246,7 +246,8 @@ def write_unpartitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     are written flat."""
     path = f"{work_folder(spark, 'flat')}/metas"
     layout = K.write_table(C.clean_targets(_tables(spark, tables_dir)), path, P.SILVER_PARTITIONS)
-    assert layout == "flat"
+    if layout != "flat":
+        raise RuntimeError(f"cleaned targets unexpectedly carry every partition column; wrote {layout}")
     return spark.read.parquet(path)
 
 
