@@ -159,3 +159,20 @@ def test_cleaning_accounts_for_every_row(spark, data_dir):
         quarantined = C.rejected_rows_quarantine(t).where(F.col("ramo") == spec.branch).count()
         cleaned = C.Cleaning(t, spec).cleaned().count()
         assert read == quarantined + cleaned
+
+
+def test_cleaning_does_not_depend_on_partition_count(spark, data_dir):
+    from tests.compare import OPEN_COLUMNS, normalize
+    t = L.load_landing(spark, f"{data_dir}/odd")
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set(key, n)
+            df = C.clean_indicator(t)
+            cols = [c for c in df.columns if c not in OPEN_COLUMNS]
+            results.append(sorted(normalize(df.toPandas(), cols), key=repr))
+    finally:
+        spark.conf.set(key, previous)
+    assert results[0] == results[1]
