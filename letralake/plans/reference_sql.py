@@ -354,6 +354,49 @@ SELECT source_file, CAST(count(*) AS BIGINT) AS linhas,
        CAST(count(*) FILTER (WHERE {_parse('taxa')} < 0 OR {_parse('taxa')} > 100) AS BIGINT) AS taxa_fora_faixa
 FROM r GROUP BY source_file"""
 
+READ_TARGET_FILES_SQL = f"""WITH {_FILES}
+SELECT r.source_file, r.line_no, {_tok('r.co_municipio')} AS co_municipio, {_tok('r.ano')} AS ano,
+       {_tok('r.meta_alfabetizacao')} AS meta_alfabetizacao
+FROM target_rows r JOIN files f ON r.file_id = f.file_id WHERE f.ramo = 'metas'"""
+
+DEDUPE_TARGETS_KEEP_LAST_SQL = f"""WITH {_FILES},{_TGT_CHAIN}
+SELECT d.source_file, d.line_no, d.co_municipio, d.ano, r.meta_alfabetizacao
+FROM tgt_dd d JOIN tgt_raw r ON d.source_file = r.source_file AND d.line_no = r.line_no"""
+
+INFER_COLUMN_TYPES_SQL = f"""WITH {_ind_chain()},{_TGT_CHAIN},
+ind_cols AS (SELECT a.path AS source_file, a.cols FROM acc a WHERE a.ramo = 'indicador'),
+tgt_cols AS (SELECT a.path AS source_file, a.cols FROM acc a WHERE a.ramo = 'metas'),
+typed AS (
+""" + "\nUNION ALL\n".join(
+    f"""  SELECT r.source_file, '{m}' AS coluna, bool_and(r.{m} IS NULL OR {_isnum('r.' + m)}) AS numerica,
+         CAST(count(*) FILTER (WHERE r.{m} IS NULL) AS BIGINT) AS nulos
+  FROM ind_raw r JOIN ind_cols c ON r.source_file = c.source_file
+  WHERE list_contains(c.cols, '{m}') GROUP BY r.source_file"""
+    for m in _MEASURES) + f"""
+UNION ALL
+  SELECT r.source_file, 'meta_alfabetizacao', bool_and(r.meta_alfabetizacao IS NULL OR {_isnum('r.meta_alfabetizacao')}),
+         CAST(count(*) FILTER (WHERE r.meta_alfabetizacao IS NULL) AS BIGINT)
+  FROM tgt_raw r JOIN tgt_cols c ON r.source_file = c.source_file
+  WHERE list_contains(c.cols, 'meta_alfabetizacao') GROUP BY r.source_file)
+SELECT source_file, coluna, numerica, nulos FROM typed"""
+
+WORST_GAPS_PER_STATE_SQL = f"""WITH {_SILVER_CHAIN}
+SELECT uf, CAST(posicao AS INTEGER) AS posicao, co_municipio, diferenca_meta FROM (
+  SELECT uf, co_municipio, diferenca_meta,
+         row_number() OVER (PARTITION BY uf ORDER BY diferenca_meta, co_municipio) AS posicao
+  FROM latest WHERE diferenca_meta IS NOT NULL)
+WHERE posicao <= 10"""
+
+CROSS_FILE_KEY_CONFLICTS_SQL = f"""WITH {_ind_chain()}
+SELECT i.co_municipio, i.ano, CAST(count(DISTINCT i.source_file) AS BIGINT) AS arquivos,
+       CAST(count(*) AS BIGINT) AS linhas,
+       CAST(count(DISTINCT i.taxa_alfabetizacao) AS BIGINT) AS taxas_distintas,
+       min(i.taxa_alfabetizacao) AS taxa_min, max(i.taxa_alfabetizacao) AS taxa_max,
+       first(i.source_file ORDER BY l.modified_at DESC, i.source_file DESC) AS ultimo_arquivo
+FROM ind_clean i LEFT JOIN landed_files l ON l.path = i.source_file
+GROUP BY i.co_municipio, i.ano HAVING count(DISTINCT i.source_file) >= 2"""
+
+
 ORACLES: dict[str, str] = {
     "clean_indicator": CLEAN_INDICATOR_SQL,
     "clean_indicator_decimal_comma": CLEAN_INDICATOR_DECIMAL_COMMA_SQL,
@@ -385,4 +428,9 @@ ORACLES: dict[str, str] = {
     "coerce_numeric": COERCE_NUMERIC_SQL,
     "read_indicator_files": READ_INDICATOR_FILES_SQL,
     "raw_quality_profile": RAW_QUALITY_PROFILE_SQL,
+    "read_target_files": READ_TARGET_FILES_SQL,
+    "dedupe_targets_keep_last": DEDUPE_TARGETS_KEEP_LAST_SQL,
+    "infer_column_types": INFER_COLUMN_TYPES_SQL,
+    "worst_gaps_per_state": WORST_GAPS_PER_STATE_SQL,
+    "cross_file_key_conflicts": CROSS_FILE_KEY_CONFLICTS_SQL,
 }
