@@ -396,6 +396,39 @@ SELECT i.co_municipio, i.ano, CAST(count(DISTINCT i.source_file) AS BIGINT) AS a
 FROM ind_clean i LEFT JOIN landed_files l ON l.path = i.source_file
 GROUP BY i.co_municipio, i.ano HAVING count(DISTINCT i.source_file) >= 2"""
 
+def _silver_check(rows: str) -> str:
+    return f"""WITH {_SILVER_CHAIN},
+counts AS (
+  SELECT count(*) AS n,
+         count(*) - count(DISTINCT (co_municipio, ano)) AS dup,
+         count(*) FILTER (WHERE co_municipio IS NULL OR NOT regexp_full_match(co_municipio, '[0-9]{{7}}')) AS bad,
+         count(*) FILTER (WHERE co_municipio IS NULL) AS nul_co,
+         count(*) FILTER (WHERE ano IS NULL) AS nul_ano,
+         count(*) FILTER (WHERE taxa_alfabetizacao IS NULL) AS nul_taxa,
+         count(*) FILTER (WHERE taxa_alfabetizacao < 0 OR taxa_alfabetizacao > 100) AS out_taxa,
+         count(*) FILTER (WHERE meta_alfabetizacao < 0 OR meta_alfabetizacao > 100) AS out_meta
+  FROM silver),
+checks AS ({rows})
+SELECT 'silver' AS layer, c AS "check", CAST(observed AS BIGINT) AS observed, passed FROM checks"""
+
+
+CHECK_SILVER_NONEMPTY_SQL = _silver_check("SELECT 'nonempty' AS c, n AS observed, n > 0 AS passed FROM counts")
+
+CHECK_UNIQUE_KEY_SQL = _silver_check(
+    "SELECT 'unique_key' AS c, dup AS observed, dup = 0 AS passed FROM counts WHERE n > 0")
+
+CHECK_CODE_PATTERN_SQL = _silver_check(
+    "SELECT 'code_pattern' AS c, bad AS observed, bad = 0 AS passed FROM counts WHERE n > 0")
+
+CHECK_NOT_NULL_SQL = _silver_check(
+    "SELECT 'not_null_co_municipio' AS c, nul_co AS observed, nul_co = 0 AS passed FROM counts WHERE n > 0 "
+    "UNION ALL SELECT 'not_null_ano', nul_ano, nul_ano = 0 FROM counts WHERE n > 0 "
+    "UNION ALL SELECT 'not_null_taxa_alfabetizacao', nul_taxa, nul_taxa = 0 FROM counts WHERE n > 0")
+
+CHECK_RANGE_SQL = _silver_check(
+    "SELECT 'range_taxa_alfabetizacao' AS c, out_taxa AS observed, out_taxa = 0 AS passed FROM counts WHERE n > 0 "
+    "UNION ALL SELECT 'range_meta_alfabetizacao', out_meta, out_meta = 0 FROM counts WHERE n > 0")
+
 
 ORACLES: dict[str, str] = {
     "clean_indicator": CLEAN_INDICATOR_SQL,
@@ -433,4 +466,9 @@ ORACLES: dict[str, str] = {
     "infer_column_types": INFER_COLUMN_TYPES_SQL,
     "worst_gaps_per_state": WORST_GAPS_PER_STATE_SQL,
     "cross_file_key_conflicts": CROSS_FILE_KEY_CONFLICTS_SQL,
+    "check_silver_nonempty": CHECK_SILVER_NONEMPTY_SQL,
+    "check_unique_key": CHECK_UNIQUE_KEY_SQL,
+    "check_code_pattern": CHECK_CODE_PATTERN_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_range": CHECK_RANGE_SQL,
 }
