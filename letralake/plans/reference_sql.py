@@ -429,6 +429,31 @@ CHECK_RANGE_SQL = _silver_check(
     "SELECT 'range_taxa_alfabetizacao' AS c, out_taxa AS observed, out_taxa = 0 AS passed FROM counts WHERE n > 0 "
     "UNION ALL SELECT 'range_meta_alfabetizacao', out_meta, out_meta = 0 FROM counts WHERE n > 0")
 
+_BRONZE_OBJECTS = """
+objects AS (
+  SELECT regexp_extract(path, '([^/]+)/[^/]+$', 1) AS fonte, regexp_extract(path, '[^/]+$') AS arquivo,
+         size_bytes, modified_at
+  FROM landed_files WHERE file_format IN ('csv', 'xlsx')
+  UNION ALL
+  SELECT regexp_replace(regexp_extract(l.path, '[^/]+$'), '\\.zip$', ''), a.member_path, a.size_bytes,
+         a.modified_at
+  FROM archive_entries a JOIN landed_files l ON a.file_id = l.file_id
+  WHERE l.file_format = 'zip' AND NOT a.is_dir),
+stored AS (
+  SELECT * FROM objects
+  QUALIFY row_number() OVER (PARTITION BY fonte, arquivo ORDER BY modified_at DESC) = 1)"""
+
+CHECK_FILES_PRESENT_SQL = f"""WITH {_BRONZE_OBJECTS}
+SELECT 'bronze' AS layer, 'files_present' AS "check", CAST(count(*) AS BIGINT) AS observed,
+       count(*) > 0 AS passed
+FROM stored"""
+
+CHECK_FILES_NONEMPTY_SQL = f"""WITH {_BRONZE_OBJECTS}
+SELECT 'bronze' AS layer, 'files_nonempty' AS "check",
+       CAST(count(*) FILTER (WHERE size_bytes = 0) AS BIGINT) AS observed,
+       count(*) FILTER (WHERE size_bytes = 0) = 0 AS passed
+FROM stored"""
+
 
 ORACLES: dict[str, str] = {
     "clean_indicator": CLEAN_INDICATOR_SQL,
@@ -471,4 +496,6 @@ ORACLES: dict[str, str] = {
     "check_code_pattern": CHECK_CODE_PATTERN_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
     "check_range": CHECK_RANGE_SQL,
+    "check_files_present": CHECK_FILES_PRESENT_SQL,
+    "check_files_nonempty": CHECK_FILES_NONEMPTY_SQL,
 }
