@@ -10,12 +10,12 @@ different sets in these steps:
    shingles, told by a bit of their hash, are counted across the corpus. Of
    these a linked set may miss at most a quarter of its whole size. Most sets
    miss more and are done.
-3. The others form a token-group matrix. Each set is compared with one leader,
-   the one it shares most of its rare shingles with; what links forms a group.
-   The matrix has a row for every shingle and group that has it.
+3. The others are partitioned into groups. Each set follows one leader, the one
+   it shares most of its rare shingles with, and is compared with it at once.
+   A token-group matrix has a row for every rare shingle and group that has it.
 4. How many of a set's shingles a group's union has bounds its overlap with
    every member. Only groups that reach the needed overlap are opened, and
-   their members compared with the set.
+   their members compared with the set, unless links join both already.
 
 Shingles and sets are told apart by 64-bit hashes. Null, empty and blank
 texts have empty sets and link with nothing. Rows that repeat are judged
@@ -45,6 +45,8 @@ CHUNK = 1_000_000
 BUCKET = 4_000_000
 MIN_BUCKETS = 64
 SLICE = 8_000_000
+# Sets of a group that are held and compared together.
+BLOCK_SETS = 1000
 
 _SPACE = b" \t\n\r\x0b\x0c"
 
@@ -169,7 +171,9 @@ def _shared_counts(docs: DataFrame, text_col: str, buckets: int) -> DataFrame:
         order = np.argsort(tokens, kind="stable")
         tokens, owner = tokens[order], owner[order]
         same = tokens[1:] == tokens[:-1]
-        shared = np.append(False, same) | np.append(same, False)
+        shared = np.zeros(len(tokens), bool)
+        shared[1:] |= same
+        shared[:-1] |= same
         if len(seen):
             at = np.minimum(np.searchsorted(seen, tokens), len(seen) - 1)
             shared |= seen[at] == tokens
@@ -217,9 +221,9 @@ def candidate_sets(docs: DataFrame, sets: DataFrame, id_col: str = "doc_id",
 
 
 def rare_tokens(sets: DataFrame) -> DataFrame:
-    """Rows ``token, set_id``: of each set its rarest shingles, so many that
-    two linked sets have at least one of them in common. Those that no other
-    set has are left out."""
+    """Rows ``token, set_id, n, common``: of each set its rarest shingles, so
+    many that two linked sets have at least one of them in common. Those that
+    no other set has are left out; ``common`` is the number of the others."""
     tokens = sets.select("set_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     common = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     alone = F.col("n") - F.size("common")
@@ -227,8 +231,9 @@ def rare_tokens(sets: DataFrame) -> DataFrame:
     return (tokens.join(common, "token").groupBy("set_id", "n")
             .agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("common"))
             .where(wanted > 0)
-            .select("set_id", F.explode(F.slice("common", 1, wanted.cast("int"))).alias("t"))
-            .select("t.token", "set_id"))
+            .select("set_id", "n", F.size("common").alias("n_common"),
+                    F.explode(F.slice("common", 1, wanted.cast("int"))).alias("t"))
+            .select("t.token", "set_id", "n", F.col("n_common").alias("common")))
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -241,36 +246,117 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(F.col("both") * 100 >= union * PERCENT).select("a", "b").distinct())
 
 
-def _leader_links(rare: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links of sets with the leader they share most rare shingles with."""
-    leaders = rare.groupBy("token").agg(F.min("set_id").alias("leader"))
-    best = (rare.join(leaders, "token").where("set_id <> leader")
+def _size_class(n: Column) -> Column:
+    """Classes of sizes that differ by a twelfth at most."""
+    return F.floor(F.log(n.cast("double")) / F.log(F.lit(1.08))).cast("int")
+
+
+def _largest_partner(n: Column, common: Column) -> Column:
+    """The size up to which another set can link with one of ``n`` shingles,
+    ``common`` of which any other set has."""
+    return F.floor(common * (100 + PERCENT) / PERCENT) - n
+
+
+def leaders_of(rare: DataFrame) -> DataFrame:
+    """Rows ``set_id, leader``: the leader each set shares most rare shingles
+    with. The leader for a shingle is, among sets of like size, the one with
+    the least of its own, as the original of many edited copies is closer to
+    each than they are to one another."""
+    sized = rare.withColumn("size", _size_class(F.col("n")))
+    leaders = (sized.groupBy("token", "size")
+               .agg(F.min(F.struct((F.col("n") - F.col("common")).alias("own"), "set_id")).alias("least"))
+               .select("token", "size", F.col("least.set_id").alias("leader")))
+    return (sized.join(leaders, ["token", "size"]).where("set_id <> leader")
             .groupBy("set_id", "leader").count()
-            .groupBy("set_id").agg(F.max(F.struct("count", "leader")).alias("best")))
-    return linked_pairs(best.select(F.col("set_id").alias("a"), F.col("best.leader").alias("b")), sets)
-
-
-def _links_between_groups(rare: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links of sets with members of other groups.
-
-    ``groups`` has ``set_id, group`` for every set."""
-    placed = stored(rare.join(groups, "set_id"), "placed")
-    matrix = placed.select("token", F.col("group").alias("other")).distinct()
-    meets = (placed.join(matrix, "token").where(F.col("group") < F.col("other"))
-             .select("set_id", "other").distinct())
-    meets = stored(meets, "meets")
-    # The whole union of the groups met, and how much of each set it holds.
-    union = (groups.join(meets.select(F.col("other").alias("group")).distinct(), "group", "left_semi")
-             .join(sets, "set_id").select(F.col("group").alias("other"), F.explode("tokens").alias("token"))
-             .distinct())
-    queries = (meets.join(sets, "set_id")
-               .select("set_id", "other", F.size("tokens").alias("n"), F.explode("tokens").alias("token")))
-    opened = (queries.join(union, ["other", "token"]).groupBy("set_id", "other", "n").count()
-              .where(F.col("count") >= _needed(F.col("n"))).select("set_id", "other"))
-    members = placed.select("token", F.col("set_id").alias("b"), F.col("group").alias("other"))
-    pairs = (placed.join(opened, "set_id").select("token", "other", F.col("set_id").alias("a"))
-             .join(members, ["token", "other"]).select("a", "b").distinct())
-    return linked_pairs(pairs, sets)
+            .groupBy("set_id").agg(F.max(F.struct("count", "leader")).alias("best"))
+            .select("set_id", "best.leader"))
+
+
+def _parts(n: Column, most: int, key: Column) -> Column:
+    """The part this key falls into when ``n`` rows are split into parts of
+    about ``most``."""
+    return F.pmod(F.xxhash64(key), F.ceil(n / F.lit(most)).cast("long"))
+
+
+def partition_sets(rare: DataFrame, leaders: DataFrame, near: DataFrame) -> DataFrame:
+    """Rows ``set_id, component, rank, block``.
+
+    Sets follow their leader into its group whether they link with it or not,
+    and large groups are split into blocks. ``rank`` orders components by size.
+    """
+    found = connected_components(near)
+    sets = (rare.select("set_id").distinct().join(leaders, "set_id", "left")
+            .join(found.select(F.col("node").alias("set_id"), F.col("label").alias("component")), "set_id", "left")
+            .join(found.select(F.col("node").alias("leader"), F.col("label").alias("led")), "leader", "left")
+            .select("set_id", F.coalesce("component", "set_id").alias("component"),
+                    F.coalesce("led", "leader", "component", "set_id").alias("group")))
+    sets = stored(sets, "groups")
+    sizes = sets.groupBy("component").agg(F.count("*").alias("size"))
+    members = sets.groupBy("group").agg(F.count("*").alias("members"))
+    part = _parts(F.col("members"), BLOCK_SETS, F.col("set_id"))
+    return stored(sets.join(sizes, "component").join(members, "group")
+                  .select("set_id", "component", F.struct("size", "component").alias("rank"),
+                          F.xxhash64("group", part).alias("block")), "blocks")
+
+
+def open_blocks(rare: DataFrame, sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """Rows ``set_id, block``: blocks whose members each set must be compared
+    with. Of two components the smaller one asks."""
+    rows = rare.join(placed, "set_id").withColumn("largest", _largest_partner(F.col("n"), F.col("common")))
+    matrix = rows.groupBy("token", F.col("block").alias("other")).agg(
+        F.min("n").alias("smallest"), F.max("largest").alias("reach"), F.max("rank").alias("top"))
+    meets = stored(rows.join(matrix, "token")
+                   .where((F.col("rank") < F.col("top")) & (F.col("smallest") <= F.col("largest"))
+                          & (F.col("n") <= F.col("reach")))
+                   .groupBy("set_id", "other", "n").agg(F.min("smallest").alias("smallest")), "meets")
+    # The union of each block met, and how much of the set it holds.
+    union = (placed.withColumnRenamed("block", "other").join(meets.select("other").distinct(), "other", "left_semi")
+             .join(sets, "set_id").select("other", F.explode("tokens").alias("token")).distinct())
+    overlap = (meets.join(sets, "set_id")
+               .select("set_id", "other", "n", "smallest", F.explode("tokens").alias("token"))
+               .join(union, ["other", "token"])
+               .groupBy("set_id", "other", "n", "smallest").agg(F.count("*").alias("overlap")))
+    return (overlap.where((F.col("overlap") >= _needed(F.col("n")))
+                          & (_largest_partner(F.col("n"), F.col("overlap")) >= F.col("smallest")))
+            .select("set_id", F.col("other").alias("block")))
+
+
+def _compare(asking: pa.Table, members: pa.Table) -> pa.Table:
+    """One link of each asking set with each other component of a block."""
+    own = [np.asarray(t.values).view(np.uint64) for t in members["tokens"]]
+    sizes = np.array([len(t) for t in own])
+    tokens, owner = np.concatenate([*own, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(own)), sizes)
+    order = np.argsort(tokens, kind="stable")
+    tokens, owner = tokens[order], owner[order]
+    ids, component = members["set_id"].to_numpy(), members["component"].to_numpy()
+    links = []
+    for set_id, of, wanted in zip(asking["set_id"].to_pylist(), asking["component"].to_pylist(), asking["tokens"]):
+        wanted = np.asarray(wanted.values).view(np.uint64)
+        first, last = np.searchsorted(tokens, wanted), np.searchsorted(tokens, wanted, "right")
+        met = [owner[a:b] for a, b in zip(first, last) if b > a]
+        if met:
+            both = np.bincount(np.concatenate(met), minlength=len(ids))
+            linked = (both * 100 >= PERCENT * (sizes + len(wanted) - both)) & (component != of)
+            one_each = np.unique(component[linked], return_index=True)[1]
+            links += [(set_id, other) for other in ids[linked][one_each].tolist()]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def links_between_components(opened: DataFrame, sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """Links of sets with other components' members in the blocks they open."""
+    opened = stored(opened, "opened")
+    asking = opened.groupBy("block").agg(F.count("*").alias("asking"))
+    parts = stored(opened.join(asking, "block")
+                   .select("set_id", "block", _parts(F.col("asking"), BLOCK_SETS, F.col("set_id")).alias("part")),
+                   "asking")
+    of_set = placed.select("set_id", "component").join(sets, "set_id")
+    left = parts.join(of_set, "set_id")
+    right = (parts.select("block", "part").distinct().join(placed.select("set_id", "component", "block"), "block")
+             .join(sets, "set_id"))
+    right = right.toDF(*right.columns)  # columns of its own, as both sides stem from the same tables
+    return (left.groupBy("block", "part").cogroup(right.groupBy("block", "part"))
+            .applyInArrow(_compare, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -279,12 +365,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     of_docs = stored(document_sets(docs, id_col, text_col), "document-sets")
     sets = candidate_sets(docs, of_docs, id_col, text_col)
     rare = stored(rare_tokens(sets), "rare")
-    near = stored(_leader_links(rare, sets), "links")
-    found = connected_components(near)
-    groups = stored(rare.select("set_id").distinct()
-                    .join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-                    .select("set_id", F.coalesce("label", "set_id").alias("group")), "groups")
-    links = near.union(_links_between_groups(rare, sets, groups))
+    leaders = stored(leaders_of(rare), "leaders")
+    near = stored(linked_pairs(leaders.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), sets),
+                  "links")
+    placed = partition_sets(rare, leaders, near)
+    links = near.union(links_between_components(open_blocks(rare, sets, placed), sets, placed))
     labels = connected_components(links).withColumnRenamed("node", "set_id")
 
     # Documents with empty sets are components of their own.
