@@ -35,11 +35,11 @@ _STRIP_RE = rf"^[{_WS}]+|[{_WS}]+$"
 
 # A decimal number: optional sign, digits, optional fraction, optional
 # exponent, no blanks. The second form also accepts a decimal comma.
-NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NUMBER_COMMA_RE = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NUMBER_COMMA_RE = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A municipality code: exactly seven ASCII digits, no check digit.
-CODE_RE = r"^[0-9]{7}$"
+CODE_RE = r"^[0-9]{7}\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -39,7 +39,7 @@ from letralake.functions import (
     strip,
 )
 from letralake.session import checkpoint_dir
-from letralake.sources.landed import LandingTables
+from letralake.sources.landed import LandingTables, accepted_files
 
 _RN = "_rn"
 
@@ -132,9 +132,12 @@ def infer_column_types(tables: LandingTables, spec: S.FileSpec,
     headers = (tables.catalog
                .where((F.col("ramo") == spec.branch) & F.col("motivo").isNull())
                .select(F.col("path").alias(S.SOURCE_FILE), "colunas"))
-    return (long.join(headers, S.SOURCE_FILE)
-            .where(F.array_contains("colunas", F.col("coluna")))
-            .select(S.SOURCE_FILE, "coluna", "numerica", "nulos"))
+    # A file without data rows has no value that is not a number.
+    measures = F.array(*[F.lit(m) for m in spec.measures])
+    return (headers.select(S.SOURCE_FILE, F.explode(F.array_intersect("colunas", measures)).alias("coluna"))
+            .join(long, [S.SOURCE_FILE, "coluna"], "left")
+            .select(S.SOURCE_FILE, "coluna", F.coalesce("numerica", F.lit(True)).alias("numerica"),
+                    F.coalesce("nulos", F.lit(0)).alias("nulos")))
 
 
 def weighted_median(hist: DataFrame, group: list[str], value: str, weight: str,
@@ -371,15 +374,20 @@ def cleaning_audit(tables: LandingTables) -> DataFrame:
     """Per accepted file: rows read, duplicates, invalid rows and rows kept."""
     frames = []
     for spec in (S.INDICATOR_SPEC, S.TARGET_SPEC):
-        flagged = _keep_flags(tables, spec, accepted_only=True)
-        kept = F.col(_RN) == 1
-        frames.append(flagged.groupBy(S.SOURCE_FILE).agg(
-            F.count("*").alias("linhas_lidas"),
-            F.count_if(~kept).alias("duplicatas"),
-            F.count_if(kept & ~valid_row()).alias("invalidos"),
-            F.count_if(kept & valid_row()).alias("mantidas"),
-        ).select(S.SOURCE_FILE, F.lit(spec.branch).alias("ramo"), "linhas_lidas",
-                 "duplicatas", "invalidos", "mantidas"))
+        # Only one row of each key is kept, and the key alone says if it is valid.
+        per_key = (with_keys(read_rows(tables, spec, accepted_only=True))
+                   .groupBy(S.SOURCE_FILE, S.CODE, S.YEAR).agg(F.count("*").alias("_n")))
+        counts = per_key.groupBy(S.SOURCE_FILE).agg(
+            F.sum("_n").alias("linhas_lidas"),
+            (F.sum("_n") - F.count("*")).alias("duplicatas"),
+            F.count_if(~valid_row()).alias("invalidos"),
+            F.count_if(valid_row()).alias("mantidas"))
+        # From the catalog, so that files with a header only are listed too.
+        files = accepted_files(tables.landed, spec.branch).select(F.col("path").alias(S.SOURCE_FILE))
+        frames.append(files.join(counts, S.SOURCE_FILE, "left").select(
+            S.SOURCE_FILE, F.lit(spec.branch).alias("ramo"),
+            *[F.coalesce(c, F.lit(0)).alias(c)
+              for c in ("linhas_lidas", "duplicatas", "invalidos", "mantidas")]))
     return frames[0].unionByName(frames[1])
 
 

@@ -8,6 +8,7 @@ here when the session has none (local runs and tests).
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -43,8 +44,9 @@ def apply_session_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; created under the system temp folder
-    only when the session names none (a single-machine session)."""
+    """The shared checkpoint folder. A session on one machine that names none
+    gets one under the system temp folder; on a cluster that is an error, as
+    executors could not share it."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -53,6 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="letralake-ckpt-"))
     return sc.getCheckpointDir()
 
