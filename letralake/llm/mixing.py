@@ -18,6 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from letralake.llm.columns import sent_if_small, stored
+
 # Largest mean drawn at once; a higher rate is the sum of several draws, as
 # exp(-mean) would otherwise reach zero.
 LARGEST_MEAN = 64.0
@@ -84,7 +86,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 1
     """The mixed corpus in global random order: the columns of ``docs`` and
     ``copy_no``, from 1. A column of that name in ``docs`` is replaced."""
     docs = docs.drop("copy_no")
-    rates = source_rates(docs, weights, text_col, source_col, smoothing)
+    # A few sources are sent to the documents, which then move only once.
+    rates = sent_if_small(stored(source_rates(docs, weights, text_col, source_col, smoothing), "rates"))
     doc = docs.select(F.struct(*docs.columns).alias("doc"))  # keeps clear of the names used here
     row_id = F.col("doc")[id_col]
     identity = (row_id, F.when(row_id.isNull(), F.col("doc")[text_col]))
