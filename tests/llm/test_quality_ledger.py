@@ -44,7 +44,7 @@ def test_given_tables(spark, data_dir):
 
 
 def test_policies_and_ablation_read_the_ledger_only(spark):
-    texts = [prose(100, 1), "few words", "x " * 50, prose(50, 2).replace(" ", " ## "), "###"]
+    texts = [prose(100, 1), "few words", "x " * 50, prose(50, 2).replace(" ", " ### "), "###"]
     ledger = quality_ledger(documents(spark, texts))
     assert [r["k"] for r in ledger.orderBy("doc_id").select(passes("v1").alias("k")).collect()] \
         == [True, False, False, False, False]
