@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from letralake import schema as S
-from letralake.functions import round_half_even
+from letralake.functions import NOT_INFORMED, round_half_even, strip
 from letralake.operators.ranking import competition_rank
 
 
@@ -182,6 +182,47 @@ def state_attainment_share(silver: DataFrame) -> DataFrame:
                                              F.lit(100.0) * F.col("na_meta") / F.col("com_meta"))))
 
 
+def target_coverage_by_state(silver: DataFrame) -> DataFrame:
+    """Per state and year: municipalities with a rate, those of them that also
+    have a target, and their share in percent."""
+    reported = silver.where(F.col(S.STATE).isNotNull() & F.col(S.YEAR).isNotNull() & F.col(S.RATE).isNotNull())
+    return (reported.groupBy(S.STATE, S.YEAR, S.CODE)
+            .agg(F.bool_or(F.col(S.TARGET).isNotNull()).alias("_meta"))
+            .groupBy(S.STATE, S.YEAR)
+            .agg(F.count("*").alias("com_resultado"), F.count_if("_meta").alias("com_meta"))
+            .withColumn("percentual", F.lit(100.0) * F.col("com_meta") / F.col("com_resultado")))
+
+
+def municipality_register(indicator: DataFrame) -> DataFrame:
+    """One row per municipality: the name and state that most of its cleaned rows
+    give, how many different ones there are, and its first and last year.
+
+    Names count as equal whatever their case and outer white space. Rows are
+    counted per spelling first, so a municipality's rows never meet in one task.
+    """
+    def known(column: str) -> Column:
+        form = F.upper(strip(column))
+        return F.when(~form.isin("", NOT_INFORMED), form)
+
+    counted = (indicator.select(S.CODE, S.YEAR, F.inline(F.array(
+                   F.struct(F.lit(S.NAME).alias("_campo"), known(S.NAME).alias("_forma")),
+                   F.struct(F.lit(S.STATE).alias("_campo"), known(S.STATE).alias("_forma")))))
+               .groupBy(S.CODE, "_campo", "_forma")
+               .agg(F.count("*").alias("_n"), F.min(S.YEAR).alias("_de"), F.max(S.YEAR).alias("_ate")))
+
+    def forms(column: str) -> Column:
+        return F.when((F.col("_campo") == column) & F.col("_forma").isNotNull(), F.col("_forma"))
+
+    def agreed(column: str) -> Column:
+        # Most rows first, then by code point.
+        ranked = F.when(forms(column).isNotNull(), F.struct(-F.col("_n"), F.col("_forma").alias("forma")))
+        return F.min(ranked)["forma"].alias(column)
+
+    return counted.groupBy(S.CODE).agg(
+        agreed(S.NAME), agreed(S.STATE), F.count(forms(S.NAME)).alias("nomes"), F.count(forms(S.STATE)).alias("ufs"),
+        F.min("_de").alias("primeiro_ano"), F.max("_ate").alias("ultimo_ano"))
+
+
 def worst_gaps_per_state(silver: DataFrame, top: int = 10) -> DataFrame:
     """Per state, the ``top`` latest-year rows furthest below target.
 

@@ -20,6 +20,7 @@ from letralake.operators import cleaning as C
 from letralake.operators import metrics as M
 from letralake.operators import quality as Q
 from letralake.plans import pipeline as P
+from letralake.plans import raw_lake as R
 from letralake.session import checkpoint_dir, work_folder
 from letralake.sinks import parquet as K
 from letralake.sources import bronze as B
@@ -179,11 +180,23 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def national_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.national_trend(_silver(spark, tables_dir))
+    return M.national_trend(P.silver_rows(_tables(spark, tables_dir)))
 
 
 def state_attainment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.state_attainment_share(_silver(spark, tables_dir))
+    return M.state_attainment_share(P.silver_rows(_tables(spark, tables_dir)))
+
+
+def target_coverage_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.target_coverage_by_state(P.silver_rows(_tables(spark, tables_dir)))
+
+
+def municipality_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.municipality_register(C.clean_indicator(_tables(spark, tables_dir)))
+
+
+def rate_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.rate_correlations(P.silver_rows(_tables(spark, tables_dir)))
 
 
 def worst_gaps_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,7 +204,7 @@ def worst_gaps_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def municipality_rate_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.municipality_rate_change(_silver(spark, tables_dir))
+    return M.municipality_rate_change(P.silver_rows(_tables(spark, tables_dir)))
 
 
 def rank_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +216,7 @@ def gold_target_comparison_unknown_null(spark: SparkSession, tables_dir: str) ->
 
 
 def approx_state_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approx_state_rate_quantiles(_silver(spark, tables_dir))
+    return A.approx_state_rate_quantiles(P.silver_rows(_tables(spark, tables_dir)))
 
 
 def approx_distinct_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,7 +249,7 @@ def build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows written by (ano, uf); one row per stored partition."""
     path = f"{work_folder(spark, 'partitioned')}/silver"
-    K.write_partitioned(_silver(spark, tables_dir), path, P.SILVER_PARTITIONS)
+    K.write_partitioned(P.silver_rows(_tables(spark, tables_dir)), path, P.SILVER_PARTITIONS)
     stored = spark.read.schema(S.SILVER_DDL).parquet(path)
     return stored.groupBy(S.YEAR, S.STATE).agg(F.count("*").alias("linhas"))
 
@@ -257,6 +270,11 @@ def incremental_silver_refresh(spark: SparkSession, tables_dir: str) -> DataFram
                                         DEFAULT_REFRESH_CUTOFF)
 
 
+def silver_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.refreshed_partitions(_tables(spark, tables_dir), _lake(spark, "inventory").silver,
+                                  DEFAULT_REFRESH_CUTOFF)
+
+
 def _silver_and_gold(spark: SparkSession, tables_dir: str, name: str) -> P.LakePaths:
     paths = _lake(spark, name)
     P.build_silver(_tables(spark, tables_dir), paths.silver)
@@ -310,6 +328,28 @@ def ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.merge_manifest(spark, manifest, paths.manifest)
 
 
+def _delivered_files(spark: SparkSession, tables_dir: str, paths: P.LakePaths) -> DataFrame:
+    """Store the delivered files (``raw_files``) in Bronze; returns the manifest."""
+    return R.store_files(spark.read.parquet(f"{tables_dir.rstrip('/')}/raw_files.parquet"), paths)
+
+
+def store_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _delivered_files(spark, tables_dir, _lake(spark, "raw-files"))
+
+
+def raw_file_read_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _lake(spark, "read-report")
+    _delivered_files(spark, tables_dir, paths)
+    return R.report_files(spark, paths).drop("colunas")
+
+
+def lake_from_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver, built from the delivered files' bytes; Gold is published beside it."""
+    paths = _lake(spark, "raw-lake")
+    _delivered_files(spark, tables_dir, paths)
+    return R.build_from_bronze(spark, paths)
+
+
 def expand_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return B.expand_archives(t.landed, t.archives)

@@ -3,6 +3,8 @@
 Layout under ``root``::
 
     bronze/manifest               ingestion manifest (fonte, arquivo, ...)
+    bronze/objetos                stored files and archive members, with their bytes
+    bronze/leitura                which stored CSVs could be read, and why not
     silver/alfabetizacao_integrado  Parquet partitioned by ano, uf
     gold/<dataset>                 one Parquet dataset per Gold output
     quality/report                 the quality report
@@ -17,12 +19,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from letralake import schema as S
 from letralake.operators import metrics as M
 from letralake.operators import quality as Q
 from letralake.operators.cleaning import Cleaning, valid_row
+from letralake.session import checkpoint_dir
 from letralake.sinks.parquet import (
+    folder_layout,
     publish_if_nonempty,
     read_parquet_folder,
     write_partitioned,
@@ -46,6 +51,10 @@ class LakePaths:
     def manifest(self) -> str:
         return f"{self.bronze}/manifest"
 
+    @property
+    def read_report(self) -> str:
+        return f"{self.bronze}/leitura"
+
     @property
     def silver(self) -> str:
         return f"{self.root.rstrip('/')}/silver/{S.SILVER_TABLE}"
@@ -59,28 +68,28 @@ class LakePaths:
 
 
 def silver_rows(tables: LandingTables, run_ts: Column | None = None,
-                unknown_as_null: bool = False) -> DataFrame:
+                unknown_as_null: bool = False, indicator_spec: S.FileSpec = S.INDICATOR_SPEC,
+                target_spec: S.FileSpec = S.TARGET_SPEC) -> DataFrame:
     """The integrated Silver rows, computed lazily (nothing is written).
 
     Rows appear only when both branches have cleaned rows: with no target
     rows at all the EXISTS guard empties the result.
     """
     ts = run_ts if run_ts is not None else F.current_timestamp()
-    indicator = Cleaning(tables, S.INDICATOR_SPEC).cleaned(ts)
-    target_cleaning = Cleaning(tables, S.TARGET_SPEC)
+    indicator = Cleaning(tables, indicator_spec).cleaned(ts)
+    target_cleaning = Cleaning(tables, target_spec)
     targets = target_cleaning.cleaned(ts)
     # Imputation never drops rows, so cleaned targets exist exactly when a
     # saved keep-last row passes validation: a cheap probe of saved rows.
     has_targets = target_cleaning.deduped().where(valid_row()).exists()
-    return (M.integrate(indicator, targets, unknown_as_null=unknown_as_null)
-            .where(has_targets)
-            .select(*S.SILVER_COLUMNS))
+    return M.integrate(indicator, targets, unknown_as_null=unknown_as_null).where(has_targets)
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame | None:
-    """Silver as stored, columns in their logical order; None if absent."""
-    df = read_parquet_folder(spark, path, schema=S.SILVER_DDL)
-    return None if df is None else df.select(*S.SILVER_COLUMNS)
+def read_silver(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """Silver as stored, columns in their logical order; None if absent.
+    ``schema`` is that of a Silver table with columns of its own."""
+    df = read_parquet_folder(spark, path, schema=schema or S.SILVER_DDL)
+    return None if df is None else df.select(*(schema.names if schema else S.SILVER_COLUMNS))
 
 
 def empty_silver(spark: SparkSession) -> DataFrame:
@@ -116,14 +125,14 @@ def gold_datasets(silver: DataFrame, only: tuple[str, ...] = S.GOLD_DATASETS) ->
 GOLD_SUMMARY_DDL = "dataset string, linhas bigint, publicado boolean"
 
 
-def build_gold(spark: SparkSession, paths: LakePaths,
-               only: tuple[str, ...] = S.GOLD_DATASETS) -> DataFrame:
+def build_gold(spark: SparkSession, paths: LakePaths, only: tuple[str, ...] = S.GOLD_DATASETS,
+               schema: StructType | None = None) -> DataFrame:
     """Publish each non-empty Gold dataset under its name; report row counts.
 
     Stops without writing when Silver is missing or empty. ``only`` limits
     the run to some of the datasets.
     """
-    silver = read_silver(spark, paths.silver)
+    silver = read_silver(spark, paths.silver, schema)
     if silver is None or silver.isEmpty():
         return spark.createDataFrame([], GOLD_SUMMARY_DDL)
     # With Silver non-empty, the row-level datasets are non-empty too (the
@@ -152,8 +161,8 @@ def land_bronze(tables: LandingTables, paths: LakePaths, run_ts: Column | None =
 
 def quality_report(spark: SparkSession, paths: LakePaths) -> DataFrame:
     """Bronze, Silver and Gold checks over what the lake holds now."""
-    manifest = read_parquet_folder(spark, paths.manifest, schema=B.MANIFEST_DDL)
-    bronze = (Q.bronze_checks(manifest) if manifest is not None
+    landed = folder_layout(spark, paths.manifest) not in ("missing", "empty")
+    bronze = (Q.bronze_checks(B.read_manifest(spark, paths.manifest)) if landed
               else Q.bronze_checks(spark.createDataFrame([], B.MANIFEST_DDL), spark))
     silver = Q.silver_checks(read_silver(spark, paths.silver), spark)
     gold = Q.gold_checks({n: read_gold(spark, paths, n) for n in S.GOLD_DATASETS}, spark)
@@ -192,3 +201,26 @@ def incremental_silver_refresh(tables: LandingTables, silver_path: str, cutoff)
     (ano, uf) partitions it produces and leaves all others in place."""
     build_silver(files_landed(tables, until=cutoff), silver_path)
     return build_silver(files_landed(tables, after=cutoff), silver_path)
+
+
+def refreshed_partitions(tables: LandingTables, silver_path: str, cutoff) -> DataFrame:
+    """Rows and municipalities of every Silver partition after
+    :func:`incremental_silver_refresh`, and whether the second run wrote it."""
+    spark = tables.landed.sparkSession
+
+    def stored() -> DataFrame:
+        found = read_parquet_folder(spark, silver_path, schema=S.SILVER_DDL)
+        if found is None:
+            return empty_silver(spark).withColumn("_arquivo", F.lit(""))
+        return found.withColumn("_arquivo", F.col("_metadata.file_path"))
+
+    checkpoint_dir(spark)
+    build_silver(files_landed(tables, until=cutoff), silver_path)
+    # Saved now, as the second run replaces files; every run names its own.
+    first = stored().select("_arquivo").distinct().withColumn("_antigo", F.lit(True)).checkpoint()
+    build_silver(files_landed(tables, after=cutoff), silver_path)
+    return (stored().groupBy(S.YEAR, S.STATE)
+            .agg(F.count("*").alias("linhas"), F.count_distinct(S.CODE).alias("municipios"),
+                 F.max("_arquivo").alias("_arquivo"))
+            .join(first, "_arquivo", "left")
+            .select(S.YEAR, S.STATE, "linhas", "municipios", F.col("_antigo").isNull().alias("renovada")))

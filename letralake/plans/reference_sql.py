@@ -235,6 +235,39 @@ SELECT uf, ano, CAST(count(meta_alfabetizacao) AS BIGINT) AS com_meta,
             THEN 100.0 * count(*) FILTER (WHERE atingiu_meta) / count(meta_alfabetizacao) END AS percentual
 FROM silver WHERE uf IS NOT NULL AND ano IS NOT NULL GROUP BY uf, ano"""
 
+TARGET_COVERAGE_BY_STATE_SQL = f"""WITH {_SILVER_CHAIN}
+SELECT uf, ano, count(DISTINCT co_municipio) AS com_resultado,
+       count(DISTINCT co_municipio) FILTER (WHERE meta_alfabetizacao IS NOT NULL) AS com_meta,
+       100.0 * count(DISTINCT co_municipio) FILTER (WHERE meta_alfabetizacao IS NOT NULL)
+           / count(DISTINCT co_municipio) AS percentual
+FROM silver WHERE uf IS NOT NULL AND ano IS NOT NULL AND taxa_alfabetizacao IS NOT NULL GROUP BY uf, ano"""
+
+RATE_CORRELATIONS_SQL = f"""WITH {_SILVER_CHAIN},
+pairs AS (SELECT ano, co_municipio, taxa_alfabetizacao AS x, unnest([
+              {{'medida': 'qt_alunos_avaliados', 'y': qt_alunos_avaliados}},
+              {{'medida': 'tx_participacao', 'y': tx_participacao}},
+              {{'medida': 'media_proficiencia', 'y': media_proficiencia}}], recursive := true) FROM silver),
+points AS (SELECT ano, medida, co_municipio, avg(x) AS x, avg(y) AS y FROM pairs
+           WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL)
+SELECT ano, medida, count(*) AS municipios,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlacao
+FROM points GROUP BY ano, medida"""
+
+MUNICIPALITY_REGISTER_SQL = f"""WITH {_ind_chain()},
+forms AS (SELECT co_municipio, ano, upper({_strip("no_municipio")}) AS nome, upper({_strip("uf")}) AS estado
+          FROM ind_clean),
+names AS (SELECT co_municipio, nome, count(*) AS n FROM forms
+          WHERE nome NOT IN ('', 'NAO_INFORMADO') GROUP BY ALL),
+states AS (SELECT co_municipio, estado, count(*) AS n FROM forms
+           WHERE estado NOT IN ('', 'NAO_INFORMADO') GROUP BY ALL)
+SELECT co_municipio,
+       (SELECT nome FROM names n WHERE n.co_municipio = f.co_municipio ORDER BY n.n DESC, nome LIMIT 1) AS no_municipio,
+       (SELECT estado FROM states s WHERE s.co_municipio = f.co_municipio ORDER BY s.n DESC, estado LIMIT 1) AS uf,
+       (SELECT count(*) FROM names n WHERE n.co_municipio = f.co_municipio) AS nomes,
+       (SELECT count(*) FROM states s WHERE s.co_municipio = f.co_municipio) AS ufs,
+       min(ano) AS primeiro_ano, max(ano) AS ultimo_ano
+FROM forms f GROUP BY co_municipio"""
+
 MUNICIPALITY_RATE_CHANGE_SQL = f"""WITH {_SILVER_CHAIN},
 yr AS (SELECT co_municipio, ano, avg(taxa_alfabetizacao) AS taxa FROM silver
        WHERE taxa_alfabetizacao IS NOT NULL GROUP BY co_municipio, ano)
@@ -491,6 +524,9 @@ ORACLES: dict[str, str] = {
     "infer_column_types": INFER_COLUMN_TYPES_SQL,
     "worst_gaps_per_state": WORST_GAPS_PER_STATE_SQL,
     "cross_file_key_conflicts": CROSS_FILE_KEY_CONFLICTS_SQL,
+    "target_coverage_by_state": TARGET_COVERAGE_BY_STATE_SQL,
+    "rate_correlations": RATE_CORRELATIONS_SQL,
+    "municipality_register": MUNICIPALITY_REGISTER_SQL,
     "check_silver_nonempty": CHECK_SILVER_NONEMPTY_SQL,
     "check_unique_key": CHECK_UNIQUE_KEY_SQL,
     "check_code_pattern": CHECK_CODE_PATTERN_SQL,

@@ -6,7 +6,8 @@ same cleaning chain serves the indicator and the target files.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 
 # Branch labels given by routing on the file path.
 INDICATOR = "indicador"
@@ -80,6 +81,32 @@ TARGET_SPEC = FileSpec(
     output=(CODE, YEAR, TARGET, PROCESSED),
 )
 
+# Results as delivered in raw files, which may carry further columns.
+DELIVERED_RESULTS_SPEC = FileSpec(
+    branch=INDICATOR,
+    columns=(CODE, NAME, STATE, YEAR, RATE, "observacao", "tx_aprovacao", "rede"),
+    measures=(RATE, "tx_aprovacao"),
+    categorical=(NAME, STATE, "observacao", "rede"),
+    group=STATE,
+    output=(CODE, NAME, STATE, YEAR, RATE, "observacao", "tx_aprovacao", "rede", PROCESSED),
+)
+
+# Columns whose names start like this hold measures; all others hold text.
+MEASURE_PREFIXES = ("taxa_", "tx_", "qt_", "media_", "meta_")
+
+
+def with_extra_columns(spec: FileSpec, names: Iterable[str]) -> FileSpec:
+    """``spec`` with the columns in ``names`` that it lacks: measures first, then
+    texts. Names that the lake itself gives to columns are left out."""
+    own = {SOURCE_FILE, LINE_NO, FILE_ID, PROCESSED, GAP, MET}
+    extra = sorted(set(names) - set(spec.columns) - own)
+    measures = tuple(n for n in extra if n.startswith(MEASURE_PREFIXES))
+    texts = tuple(n for n in extra if n not in measures)
+    return replace(spec, columns=spec.columns + measures + texts, measures=spec.measures + measures,
+                   categorical=spec.categorical + texts,
+                   output=spec.output[:-1] + measures + texts + spec.output[-1:])
+
+
 SPECS = {INDICATOR: INDICATOR_SPEC, TARGETS: TARGET_SPEC}
 
 # Silver columns, in order, as produced by the integration join.

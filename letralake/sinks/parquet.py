@@ -1,9 +1,10 @@
 """Parquet sinks and the SQL catalog over the lake.
 
 Partitioned writes use dynamic partition overwrite: a run replaces only the
-partitions its output contains. Spark stages the files of every task and
-moves whole partitions into place at job commit, so a stopped job leaves
-the previous partitions as they were and a rerun completes the change.
+partitions its output contains. Spark stages the files of every task and, at
+job commit, deletes each old partition and moves the new one into place. A job
+stopped before that changes nothing; one stopped during it may leave a
+partition missing until a rerun writes it.
 Before the write, rows are rebalanced on the partition columns: AQE splits
 a partition that is too large (a hot state) over several tasks and merges
 small ones, so no single task writes a third of the data.
@@ -12,10 +13,10 @@ small ones, so no single task writes a third of the data.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class LayoutConflict(RuntimeError):
@@ -49,27 +50,6 @@ def folder_layout(spark: SparkSession, path: str) -> str:
     return "partitioned" if partitioned else ("flat" if flat else "empty")
 
 
-# Smallest shuffle partition AQE may coalesce to while writing partitioned
-# tables. With the 1 MB default a small table collapses into one writer task
-# that opens every partition's file in turn; at scale the advisory size
-# (64 MB) governs and this has no effect.
-WRITE_MIN_PARTITION_SIZE = "64KB"
-_MIN_PARTITION_KEY = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-
-
-@contextmanager
-def _session_setting(spark: SparkSession, key: str, value: str):
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write Parquet in ``col=value`` folders, replacing only the partitions
     present in ``df``. Null partition values go to Spark's default
@@ -77,10 +57,9 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -
     spark = df.sparkSession
     if folder_layout(spark, path) in ("flat", "mixed"):
         raise LayoutConflict(f"{path} holds unpartitioned data; refusing to add partitions")
-    with _session_setting(spark, _MIN_PARTITION_KEY, WRITE_MIN_PARTITION_SIZE):
-        (df.hint("rebalance", *partition_cols)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_cols).parquet(path))
+    (df.hint("rebalance", *partition_cols)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
 
 
 def write_unpartitioned(df: DataFrame, path: str) -> None:
@@ -118,7 +97,7 @@ def publish_if_nonempty(df: DataFrame, path: str, nonempty: bool | None = None)
     return df.sparkSession.read.parquet(path).count()
 
 
-def read_parquet_folder(spark: SparkSession, path: str, schema: str | None = None,
+def read_parquet_folder(spark: SparkSession, path: str, schema: str | StructType | None = None,
                         missing_ok: bool = True) -> DataFrame | None:
     """Read every Parquet file under ``path`` as one table; ``None`` when the
     folder is missing or holds no data and ``missing_ok``."""

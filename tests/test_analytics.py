@@ -110,13 +110,36 @@ def test_attainment_model_beats_majority_on_held_out_year(spark):
             rows.append((f"{1000000 + m}", "SP", year, rate, target, rate - target, rate >= target))
     df = spark.createDataFrame(rows, "co_municipio string, uf string, ano int, taxa_alfabetizacao double, "
                                      "meta_alfabetizacao double, diferenca_meta double, atingiu_meta boolean")
-    out = A.predict_target_attainment(df).collect()
-    assert out and all(r.ano_alvo == 2023 for r in out)
-    accuracy = sum(r.previsto == r.real for r in out) / len(out)
-    majority = max(sum(r.real for r in out), sum(not r.real for r in out)) / len(out)
+    out = A.predict_target_attainment(df.where("ano < 2023")).collect()
+    assert len(out) == 400 and all(r.ano_alvo == 2023 for r in out)
+    last_target = {r[0]: r[4] for r in rows if r[2] == 2022}
+    assert all(r.meta_alfabetizacao == last_target[r.co_municipio] for r in out)
+    # Held out: the rates of 2023 against the targets carried forward.
+    rate = {r[0]: r[3] for r in rows if r[2] == 2023}
+    real = {r.co_municipio: rate[r.co_municipio] >= r.meta_alfabetizacao for r in out}
+    accuracy = sum(r.previsto == real[r.co_municipio] for r in out) / len(out)
+    majority = max(sum(real.values()), len(real) - sum(real.values())) / len(out)
     assert accuracy > majority + 0.1
 
 
+def test_unknown_outcomes_are_no_examples(spark):
+    rows = [("1000001", 2020, 50.0, 60.0), ("1000001", 2021, None, 60.0), ("1000001", 2022, 70.0, 60.0),
+            ("1000001", 2023, 70.0, 65.0), ("1000002", 2023, 40.0, None)]
+    df = (spark.createDataFrame(rows, "co_municipio string, ano int, taxa_alfabetizacao double, "
+                                      "meta_alfabetizacao double")
+          .selectExpr("*", "taxa_alfabetizacao - meta_alfabetizacao AS diferenca_meta"))
+    labels = {r.ano: (r.meta_seguinte, r.rotulo) for r in A.attainment_history(df).collect()}
+    assert labels == {2020: (60.0, None), 2022: (65.0, 1.0), 2023: (65.0, None)}
+
+
+def test_correlation_weighs_each_municipality_once(spark):
+    rows = [(2020, "1", 10.0, 1.0), (2020, "1", 30.0, 3.0), (2020, "2", 40.0, 4.0), (2020, "3", 60.0, None),
+            (2021, "1", 10.0, 5.0), (2021, "2", 20.0, 5.0), (2022, "1", 10.0, 5.0)]
+    df = spark.createDataFrame(rows, "ano int, co_municipio string, taxa_alfabetizacao double, m double")
+    out = {r.ano: (r.municipios, r.correlacao) for r in A.rate_correlations(df, ("m",)).collect()}
+    assert out[2020] == (2, pytest.approx(1.0)) and out[2021] == (2, None) and out[2022] == (1, None)
+
+
 def test_sketches_hold_their_bounds_on_given_tables(spark, data_dir):
     from letralake.plans import pipeline as P
     from letralake.sources.landed import load_landing
