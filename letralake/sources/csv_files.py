@@ -33,11 +33,12 @@ def _schema(header_line: str, sep: str) -> StructType:
 
 
 def read_delimited(spark: SparkSession, files: DataFrame, sep: str = ";",
-                   encoding: str = "ISO-8859-1") -> DataFrame:
+                   encoding: str = "ISO-8859-1", quoted_breaks: bool = False) -> DataFrame:
     """Rows of the CSV files listed in ``files`` (columns ``path``,
     ``header_line``), every value as text, with ``source_file`` and
     ``line_no``. Empty fields are null; other null tokens are left for the
-    cleaning to map."""
+    cleaning to map. With ``quoted_breaks`` quoted fields may hold line breaks;
+    a file is then read whole by one task, as it can't be split at line ends."""
     variants = (files.where(F.col("header_line").isNotNull())
                 .groupBy("header_line").agg(F.collect_list("path").alias("paths"))
                 .collect())
@@ -45,6 +46,7 @@ def read_delimited(spark: SparkSession, files: DataFrame, sep: str = ";",
     for variant in variants:
         rows = (spark.read.schema(_schema(variant.header_line, sep))
                 .option("header", "true").option("sep", sep).option("encoding", encoding)
+                .option("escape", '"').option("multiLine", quoted_breaks)
                 .option("mode", "PERMISSIVE")
                 .csv(variant.paths))
         frames.append(rows.select(

@@ -53,3 +53,11 @@ def test_line_numbers_span_splits(spark, scratch):
     finally:
         spark.conf.set(key, previous)
     assert sorted((r.line_no, int(r.ano)) for r in rows) == [(i, i) for i in range(1, 2001)]
+
+
+def test_quoted_fields_keep_quotes_and_line_breaks(spark, scratch):
+    with open(f"{scratch}/q.csv", "wb") as f:
+        f.write('co_municipio;ano;nota\n1;2020;"Vila ""Nova""; x"\n2;2021;"a\nb"\n'.encode("latin-1"))
+    files = spark.createDataFrame([(f"{scratch}/q.csv", "co_municipio;ano;nota")], "path string, header_line string")
+    rows = read_delimited(spark, files, quoted_breaks=True).orderBy("line_no").collect()
+    assert [(r.line_no, r.co_municipio, r.nota) for r in rows] == [(1, "1", 'Vila "Nova"; x'), (2, "2", "a\nb")]
