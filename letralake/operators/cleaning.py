@@ -167,7 +167,10 @@ def imputation_plan(deduped: DataFrame, types: DataFrame, spec: S.FileSpec) -> D
     group = F.col(spec.group) if spec.group else F.lit(None).cast("string")
     long = (deduped.select(S.SOURCE_FILE, group.alias("_grupo"), *spec.measures)
             .unpivot([S.SOURCE_FILE, "_grupo"], list(spec.measures), "coluna", "valor"))
-    hist = long.groupBy(S.SOURCE_FILE, "_grupo", "coluna", "valor").agg(F.count("*").alias("n"))
+    # All medians come from this histogram, so it is saved and the rows are read once.
+    checkpoint_dir(deduped.sparkSession)
+    hist = (long.groupBy(S.SOURCE_FILE, "_grupo", "coluna", "valor").agg(F.count("*").alias("n"))
+            .checkpoint())
     observed = hist.where(F.col("valor").isNotNull())
     nulls = (hist.where(F.col("valor").isNull())
              .select(S.SOURCE_FILE, "_grupo", "coluna", F.col("n").alias("nulos")))
@@ -261,21 +264,19 @@ class Cleaning:
 
     @cached_property
     def _deduped(self) -> DataFrame:
-        """Keep-last rows, checkpointed once to the shared checkpoint folder.
+        """Keep-last rows.
 
         Only the keys are prepared before the shuffle; the other columns'
-        null tokens are mapped on the reduce side. Three branches read the
-        result (histogram, fills, output), so it is saved once instead of
-        scanning and shuffling the rows once per branch.
+        null tokens are mapped on the reduce side. Two passes use the rows:
+        the value histogram, which needs a few narrow columns, and the output.
+        Each reads them anew, which moves less than saving whole rows would.
         """
         raw = read_rows(self.tables, self.spec, accepted_only=True, with_file_info=True,
                         map_tokens=False)
         keyed = with_keys(raw.withColumns({S.CODE: null_tokens_to_null(S.CODE),
                                            S.YEAR: null_tokens_to_null(S.YEAR)}))
         rest = [c for c in self.spec.columns if c not in (S.CODE, S.YEAR)]
-        kept = dedupe_keep_last(keyed).withColumns({c: null_tokens_to_null(c) for c in rest})
-        checkpoint_dir(kept.sparkSession)
-        return kept.checkpoint(eager=True)
+        return dedupe_keep_last(keyed).withColumns({c: null_tokens_to_null(c) for c in rest})
 
     def types(self) -> DataFrame:
         return self._types

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from letralake import schema as S
 from letralake.functions import NOT_INFORMED, round_half_even, strip
-from letralake.operators.ranking import competition_rank
+from letralake.operators.ranking import join_rank, value_counts
 
 
 def left_join_suffixed(left: DataFrame, right: DataFrame, keys: Sequence[str] = (S.CODE, S.YEAR),
@@ -153,10 +153,10 @@ _COMPARISON_DDL = ("co_municipio string, no_municipio string, uf string, ano int
 def add_ranks(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """National and state competition ranks by rate, highest first, within
     ``by``; a null rate gets null ranks."""
-    ranked = competition_rank(rows, S.RATE, by=list(by), out="ranking_nacional")
-    if S.STATE in rows.columns:
-        ranked = competition_rank(ranked, S.RATE, by=[*by, S.STATE], out="ranking_estadual")
-    return ranked
+    state = [S.STATE] if S.STATE in rows.columns else []
+    counts = value_counts(rows, S.RATE, [*by, *state])
+    ranked = join_rank(rows, counts, S.RATE, by, out="ranking_nacional")
+    return join_rank(ranked, counts, S.RATE, [*by, *state], out="ranking_estadual") if state else ranked
 
 
 def gold_ranking(silver: DataFrame) -> DataFrame:
@@ -272,3 +272,20 @@ def cross_file_key_conflicts(kept: DataFrame, landed: DataFrame) -> DataFrame:
                  F.max(S.RATE).alias("taxa_max"),
                  latest.alias("ultimo_arquivo"))
             .where(F.col("arquivos") >= 2))
+
+
+def result_versions(kept: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every version of each municipality's yearly rate, with the time from
+    which it held and the time a later file replaced it (null: still holds).
+
+    ``kept`` holds cleaned rows with their ``source_file``. A file that repeats
+    the rate known before starts no version. A key's window has one row per
+    file that delivers it.
+    """
+    files = landed.select(F.col("path").alias(S.SOURCE_FILE), F.col("modified_at").alias("valido_de"))
+    delivered = Window.partitionBy(S.CODE, S.YEAR).orderBy("valido_de", S.SOURCE_FILE)
+    starts = (kept.select(S.CODE, S.YEAR, S.RATE, S.SOURCE_FILE).join(files, S.SOURCE_FILE)
+              .withColumns({"_n": F.row_number().over(delivered), "_antes": F.lag(S.RATE).over(delivered)})
+              .where((F.col("_n") == 1) | ~F.col(S.RATE).eqNullSafe(F.col("_antes"))))
+    return starts.select(S.CODE, S.YEAR, F.row_number().over(delivered).alias("versao"), S.RATE, "valido_de",
+                         F.lead("valido_de").over(delivered).alias("valido_ate"), S.SOURCE_FILE)

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from letralake.session import checkpoint_dir
+
 # Value-range buckets of the histogram; the per-bucket offset window holds at
 # most this many rows per group.
 DEFAULT_BUCKETS = 512
@@ -60,16 +62,30 @@ def _bucketize(df: DataFrame, column: str, splits: list[float]) -> DataFrame:
     return Bucketizer(splits=splits, inputCol=column, outputCol="_bucket").transform(df)
 
 
-def competition_rank(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "rank",
-                     descending: bool = True, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``out`` = 1 + rows of the same ``by`` group with a strictly
-    greater ``value`` (smaller if not ``descending``). Rows with a null
-    value, or a null in ``by``, get a null rank and are not counted."""
+def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per group and distinct non-null value (``_n``), saved, so that
+    several ranks use one pass over ``df``."""
+    checkpoint_dir(df.sparkSession)
+    return df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_n")).checkpoint()
+
+
+def join_rank(df: DataFrame, counts: DataFrame, value: str, by: Sequence[str] = (), out: str = "rank",
+              descending: bool = True, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """:func:`competition_rank` from the :func:`value_counts` of ``df``, which
+    may be by more columns than ``by``."""
     by = list(by)
-    present = F.col(value).isNotNull()
+    present = F.lit(True)
     for c in by:
         present = present & F.col(c).isNotNull()
-    hist = df.where(present).groupBy(*by, value).agg(F.count("*").alias("_n"))
+    hist = counts.where(present).groupBy(*by, value).agg(F.sum("_n").alias("_n"))
     ranks = (rows_before(hist, by, value, "_n", descending, buckets)
              .select(*by, value, (F.col("_before") + 1).cast("bigint").alias(out)))
     return df.join(ranks, [*by, value], "left").select(*df.columns, out)
+
+
+def competition_rank(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "rank",
+                     descending: bool = True, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``out`` = 1 + rows of the same ``by`` group with a strictly
+    greater ``value`` (smaller if not ``descending``). Rows with a null
+    value, or a null in ``by``, get a null rank and are not counted."""
+    return join_rank(df, value_counts(df, value, by), value, by, out, descending, buckets)

@@ -170,6 +170,14 @@ def cross_file_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.cross_file_key_conflicts(kept, t.landed)
 
 
+def result_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All published versions of the yearly rates, written as a table."""
+    t = _tables(spark, tables_dir)
+    path = f"{work_folder(spark, 'versions')}/historico_taxas"
+    K.write_table(M.result_versions(C.Cleaning(t, S.INDICATOR_SPEC).validated(), t.landed), path)
+    return spark.read.parquet(path)
+
+
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows checkpointed once to the shared checkpoint folder, so
     analyses that use them in several branches (scalar subqueries, ranks,
@@ -270,6 +278,14 @@ def incremental_silver_refresh(spark: SparkSession, tables_dir: str) -> DataFram
                                         DEFAULT_REFRESH_CUTOFF)
 
 
+def refresh_changed_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver of the files landed up to the cutoff, brought up to date with all
+    files; returns the partitions that were written again."""
+    tables, paths = _tables(spark, tables_dir), _lake(spark, "changed-partitions")
+    P.build_silver(P.files_landed(tables, until=DEFAULT_REFRESH_CUTOFF), paths.silver)
+    return P.refresh_changed_partitions(tables, paths.silver, f"{paths.root}/staging")
+
+
 def silver_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.refreshed_partitions(_tables(spark, tables_dir), _lake(spark, "inventory").silver,
                                   DEFAULT_REFRESH_CUTOFF)

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from letralake import schema as S
 from letralake.operators import metrics as M
 from letralake.operators import quality as Q
-from letralake.operators.cleaning import Cleaning, valid_row
+from letralake.operators.cleaning import Cleaning, read_rows, valid_row, with_keys
 from letralake.session import checkpoint_dir
 from letralake.sinks.parquet import (
     folder_layout,
@@ -77,11 +77,10 @@ def silver_rows(tables: LandingTables, run_ts: Column | None = None,
     """
     ts = run_ts if run_ts is not None else F.current_timestamp()
     indicator = Cleaning(tables, indicator_spec).cleaned(ts)
-    target_cleaning = Cleaning(tables, target_spec)
-    targets = target_cleaning.cleaned(ts)
-    # Imputation never drops rows, so cleaned targets exist exactly when a
-    # saved keep-last row passes validation: a cheap probe of saved rows.
-    has_targets = target_cleaning.deduped().where(valid_row()).exists()
+    targets = Cleaning(tables, target_spec).cleaned(ts)
+    # The key alone says if a row is valid, and one row of each key is kept, so
+    # cleaned targets exist exactly when any row as read has a valid key.
+    has_targets = with_keys(read_rows(tables, target_spec, accepted_only=True)).where(valid_row()).exists()
     return M.integrate(indicator, targets, unknown_as_null=unknown_as_null).where(has_targets)
 
 
@@ -224,3 +223,46 @@ def refreshed_partitions(tables: LandingTables, silver_path: str, cutoff) -> Dat
                  F.max("_arquivo").alias("_arquivo"))
             .join(first, "_arquivo", "left")
             .select(S.YEAR, S.STATE, "linhas", "municipios", F.col("_antigo").isNull().alias("renovada")))
+
+
+def _partition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per (ano, uf) whose rows differ: rows before and after, and how many rows
+    of either side have no equal row on the other. Processing times don't count."""
+    compared = [c for c in S.SILVER_COLUMNS if not c.startswith(S.PROCESSED)]
+    sides = (before.select(*compared, F.lit(1).alias("_a"), F.lit(0).alias("_d"))
+             .unionByName(after.select(*compared, F.lit(0).alias("_a"), F.lit(1).alias("_d"))))
+    # Equal rows meet as counts, so copies never gather in one task.
+    rows = sides.groupBy(*compared).agg(F.sum("_a").alias("_a"), F.sum("_d").alias("_d"))
+    surplus = F.col("_a") - F.col("_d")
+    return (rows.groupBy(S.YEAR, S.STATE)
+            .agg(F.sum("_a").alias("linhas_antes"), F.sum("_d").alias("linhas_depois"),
+                 F.sum(F.greatest(surplus, F.lit(0))).alias("removidas"),
+                 F.sum(F.greatest(-surplus, F.lit(0))).alias("adicionadas"))
+            .where((F.col("removidas") > 0) | (F.col("adicionadas") > 0)))
+
+
+def refresh_changed_partitions(tables: LandingTables, silver_path: str, staging: str) -> DataFrame:
+    """Bring stored Silver to what a full rebuild from ``tables`` gives, and
+    return the partitions that changed, with their row counts.
+
+    The rebuild is written to the empty folder ``staging`` and compared with
+    Silver there; only partitions whose rows differ are written again. After a
+    stop, a rerun finds and writes those that are still different. Files are
+    only ever added to the landing zone, so no partition loses all its rows;
+    if one has, nothing is written and an error says so.
+    """
+    spark = tables.landed.sparkSession
+    checkpoint_dir(spark)
+    rebuilt = build_silver(tables, staging)
+    stored = read_parquet_folder(spark, silver_path, schema=S.SILVER_DDL)
+    before = empty_silver(spark) if stored is None else stored
+    # Saved now, as Silver is about to change: a row per changed partition.
+    changes = _partition_changes(before, rebuilt).checkpoint()
+
+    if not changes.where(F.col("linhas_depois") == 0).isEmpty():
+        raise ValueError("a stored partition has no rows in the rebuild; build Silver in a new folder")
+    keys = changes.select(F.col(S.YEAR).alias("_ano"), F.col(S.STATE).alias("_uf"))
+    changed = rebuilt.join(keys, F.col(S.YEAR).eqNullSafe(F.col("_ano"))
+                           & F.col(S.STATE).eqNullSafe(F.col("_uf")), "left_semi")
+    write_partitioned(changed, silver_path, SILVER_PARTITIONS)
+    return changes

@@ -488,7 +488,19 @@ SELECT 'bronze' AS layer, 'files_nonempty' AS "check",
 FROM stored"""
 
 
+RESULT_VERSION_HISTORY_SQL = f"""WITH {_ind_chain()},
+seen AS (
+  SELECT c.co_municipio, c.ano, c.taxa_alfabetizacao, c.source_file, f.modified_at,
+         lag(c.taxa_alfabetizacao) OVER w AS before, row_number() OVER w AS n
+  FROM ind_clean c JOIN files f ON c.source_file = f.path
+  WINDOW w AS (PARTITION BY c.co_municipio, c.ano ORDER BY f.modified_at, f.path))
+SELECT co_municipio, ano, row_number() OVER v AS versao, taxa_alfabetizacao, modified_at AS valido_de,
+       lead(modified_at) OVER v AS valido_ate, source_file
+FROM seen WHERE n = 1 OR taxa_alfabetizacao IS DISTINCT FROM before
+WINDOW v AS (PARTITION BY co_municipio, ano ORDER BY modified_at, source_file)"""
+
 ORACLES: dict[str, str] = {
+    "result_version_history": RESULT_VERSION_HISTORY_SQL,
     "clean_indicator": CLEAN_INDICATOR_SQL,
     "clean_indicator_decimal_comma": CLEAN_INDICATOR_DECIMAL_COMMA_SQL,
     "clean_targets": CLEAN_TARGETS_SQL,

@@ -14,13 +14,17 @@ the same files, and overwrites its own folder instead of adding a copy.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letralake import schema as S
 from letralake.operators.cleaning import clean_indicator
+from letralake.session import checkpoint_dir
+from letralake.sinks.parquet import read_parquet_folder
 from letralake.sources import bronze as B
-from letralake.sources.landed import LandingTables, load_landing
+from letralake.sources.landed import LANDED_COLUMNS, accepted_files, load_landing
 
 
 # Columns of a landed-file listing.
@@ -76,26 +80,40 @@ def run_manifest_stream(spark: SparkSession, folder: str, work: str,
     return read_streamed_manifest(spark, work)
 
 
-def cleaning_stream(spark: SparkSession, folder: str, rows: LandingTables, work: str,
+def cleaning_stream(spark: SparkSession, folder: str, tables_dir: str, work: str,
                     pattern: str = "*.parquet", files_per_batch: int = 1) -> None:
-    """Clean indicator files as their listing rows arrive, each whole, once."""
+    """Clean indicator files as their listing rows arrive, each whole, once.
+
+    Every batch opens the row table in ``tables_dir`` as it then is and reads the
+    range of file ids it needs. A file whose rows have not arrived yet waits in
+    ``espera`` and is tried again by the batches that follow; one that has only
+    a header stays there.
+    """
     root = work.rstrip("/")
+    checkpoint_dir(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables = LandingTables(landed=batch, archives=rows.archives,
-                               indicator_rows=rows.indicator_rows, target_rows=rows.target_rows)
-        (clean_indicator(tables).write.mode("overwrite")
-         .parquet(f"{root}/limpo/lote={batch_id}"))
+        waited = read_parquet_folder(spark, f"{root}/espera/lote={batch_id - 1}", schema=LISTING_DDL)
+        listed = batch.select(*LANDED_COLUMNS)
+        if waited is not None:
+            listed = listed.unionByName(waited)
+        files = accepted_files(listed, S.INDICATOR).select("file_id")
+        first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+        tables = load_landing(spark, tables_dir)
+        rows = tables.indicator_rows.where(F.col("file_id").between(first, last))
+        # Saved, so that both outputs of the batch agree on what has arrived.
+        arrived = rows.join(files, "file_id", "left_semi").select("file_id").distinct().checkpoint()
+        (listed.join(files, "file_id", "left_semi").join(arrived, "file_id", "left_anti")
+         .select(*LANDED_COLUMNS).write.mode("overwrite").parquet(f"{root}/espera/lote={batch_id}"))
+        ready = replace(tables, landed=listed.join(arrived, "file_id", "left_semi"), indicator_rows=rows)
+        clean_indicator(ready).write.mode("overwrite").parquet(f"{root}/limpo/lote={batch_id}")
 
     _run(listing_stream(spark, folder, pattern, files_per_batch), handle, f"{root}/_progress")
 
 
 def read_streamed_clean(spark: SparkSession, work: str) -> DataFrame:
-    path = f"{work.rstrip('/')}/limpo"
-    from letralake.sinks.parquet import folder_layout
-    if folder_layout(spark, path) in ("missing", "empty"):
-        return spark.createDataFrame([], _CLEAN_DDL)
-    return spark.read.parquet(path).select(*S.INDICATOR_SPEC.output)
+    found = read_parquet_folder(spark, f"{work.rstrip('/')}/limpo")
+    return spark.createDataFrame([], _CLEAN_DDL) if found is None else found.select(*S.INDICATOR_SPEC.output)
 
 
 _CLEAN_DDL = ("co_municipio string, no_municipio string, uf string, ano int, "
@@ -104,6 +122,5 @@ _CLEAN_DDL = ("co_municipio string, no_municipio string, uf string, ano int, "
 
 
 def run_cleaning_stream(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
-    tables = load_landing(spark, tables_dir)
-    cleaning_stream(spark, tables_dir, tables, work, pattern="landed_files.parquet")
+    cleaning_stream(spark, tables_dir, tables_dir, work, pattern="landed_files.parquet")
     return read_streamed_clean(spark, work)

@@ -1,5 +1,7 @@
 """Lake jobs that write: partition refresh and catalog registration."""
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import functions as F
 
 from letralake import schema as S
@@ -52,3 +54,27 @@ def test_latest_year_reads_only_its_partitions(spark, data_dir, scratch):
     assert "PartitionFilters: [isnotnull(ano" in plan and "subquery" in plan.lower()
     latest = silver.agg(F.max(S.YEAR)).first()[0]
     assert {r.ano for r in M.gold_target_comparison(silver).collect()} == {latest}
+
+
+def test_changed_partitions_are_the_ones_rewritten(spark, data_dir, scratch):
+    tables = load_landing(spark, f"{data_dir}/sf0.001")
+    path = f"{scratch}/silver"
+
+    def by_partition():
+        found = defaultdict(Counter)
+        stored = P.read_silver(spark, path)
+        cols = [c for c in stored.columns if c not in OPEN_COLUMNS]
+        for row in stored.select(*cols).collect():
+            found[row.ano, row.uf][tuple(row)] += 1
+        return found
+
+    P.build_silver(P.files_landed(tables, until=jobs.DEFAULT_REFRESH_CUTOFF), path)
+    before = by_partition()
+    changes = P.refresh_changed_partitions(tables, path, f"{scratch}/first").collect()
+    after = by_partition()
+    assert _rows(P.read_silver(spark, path)) == _rows(P.read_silver(spark, f"{scratch}/first"))
+    assert {(r.ano, r.uf): (r.linhas_antes, r.linhas_depois, r.removidas, r.adicionadas) for r in changes} == {
+        k: (before[k].total(), after[k].total(), (before[k] - after[k]).total(), (after[k] - before[k]).total())
+        for k in before.keys() | after.keys() if before[k] != after[k]}
+    assert 0 < len(changes) < len(after)
+    assert P.refresh_changed_partitions(tables, path, f"{scratch}/second").count() == 0

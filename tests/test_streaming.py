@@ -57,12 +57,35 @@ def test_cleaning_stream_equals_batch(spark, data_dir, scratch):
     chunks = _chunks(spark, data_dir, f"{scratch}/chunks", n=3)
     incoming, work = f"{scratch}/incoming", f"{scratch}/work"
     _stage(spark, chunks[0], incoming, 0)
-    LS.cleaning_stream(spark, incoming, tables, work)
+    LS.cleaning_stream(spark, incoming, f"{data_dir}/sf0.001", work)
     for i, chunk in enumerate(chunks[1:], start=1):
         _stage(spark, chunk, incoming, i)
-    LS.cleaning_stream(spark, incoming, tables, work)
+    LS.cleaning_stream(spark, incoming, f"{data_dir}/sf0.001", work)
     got = LS.read_streamed_clean(spark, work)
     expected = clean_indicator(tables)
     cols = [c for c in got.columns if c not in OPEN_COLUMNS]
     assert sorted(normalize(got.toPandas(), cols), key=repr) == sorted(
         normalize(expected.toPandas(), cols), key=repr)
+
+
+def test_files_listed_before_their_rows_are_cleaned_later(spark, data_dir, scratch):
+    source, folder = f"{data_dir}/sf0.001", f"{scratch}/tables"
+    tables = load_landing(spark, source)
+    files = [r.source_file for r in tables.indicator_rows.select("source_file").distinct().collect()]
+    late = F.col("source_file").isin(sorted(files)[::2])
+    for name in ("landed_files", "archive_entries", "target_rows"):
+        os.makedirs(folder, exist_ok=True)
+        shutil.copy(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+    chunks = _chunks(spark, data_dir, f"{scratch}/chunks", n=2)
+    incoming, work = f"{scratch}/incoming", f"{scratch}/work"
+    tables.indicator_rows.where(~late).write.parquet(f"{folder}/literacy_rows.parquet")
+    _stage(spark, chunks[0], incoming, 0)
+    LS.cleaning_stream(spark, incoming, folder, work)
+    assert 0 < LS.read_streamed_clean(spark, work).count()
+    tables.indicator_rows.where(late).write.mode("append").parquet(f"{folder}/literacy_rows.parquet")
+    _stage(spark, chunks[1], incoming, 1)
+    LS.cleaning_stream(spark, incoming, folder, work)
+    got, expected = LS.read_streamed_clean(spark, work), clean_indicator(tables)
+    cols = [c for c in got.columns if c not in OPEN_COLUMNS]
+    assert sorted(normalize(got.toPandas(), cols), key=repr) == sorted(
+        normalize(expected.toPandas(), cols), key=repr)
