@@ -95,4 +95,4 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
-    return similarity_join.similar_documents(_table(spark, tables_dir, "documents")).drop("text_hash")
+    return similarity_join.similar_documents(_table(spark, tables_dir, "documents")).drop("text_hash", "first_hash")

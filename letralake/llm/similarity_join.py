@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from letralake.llm.columns import sent_if_small, stored
@@ -360,8 +360,9 @@ def links_between_components(opened: DataFrame, sets: DataFrame, placed: DataFra
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows ``doc_id, text_hash, n_shingles, component_id``, one per document:
-    the smallest id that links lead to, the document's own included."""
+    """Rows ``doc_id, text_hash, n_shingles, component_id, first_hash``, one per
+    document: the smallest id that links lead to, the document's own included,
+    and the hash of the text that stands under it."""
     of_docs = stored(document_sets(docs, id_col, text_col), "document-sets")
     sets = candidate_sets(docs, of_docs, id_col, text_col)
     rare = stored(rare_tokens(sets), "rare")
@@ -376,19 +377,32 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     labelled = (of_docs.join(labels, "set_id", "left")
                 .withColumn("component", F.coalesce("label", "set_id")))
     least = (labelled.where("n_shingles > 0").groupBy("component")
-             .agg(F.min("doc_id").alias("first_id")))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash"))
+                  .alias("first")))
+    linked = F.col("n_shingles") > 0
     return (labelled.join(least, "component", "left")
             .select("doc_id", "text_hash", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
-                    .alias("component_id")))
+                    F.when(linked, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                    F.when(linked, F.col("first.text_hash")).otherwise(F.col("text_hash"))
+                    .alias("first_hash")))
 
 
 def keep_one_each(docs: DataFrame, found: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each component, that with the smallest
-    id. ``found`` is their :func:`similar_documents`."""
-    others = stored(found.where("doc_id <> component_id")
-                    .select(F.col("doc_id").alias("other_id"), F.col("text_hash").alias("other_hash")),
-                    "copies")
-    return docs.join(sent_if_small(others), (F.col(id_col) == F.col("other_id"))
-                     & (F.xxhash64(text_col) == F.col("other_hash")), "left_anti")
+    """``docs`` with exactly one row of each component, of the document with
+    the smallest id. Rows without an id come last, and of rows that repeat both
+    id and text one stays. ``found`` is their :func:`similar_documents`."""
+    first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("first_hash"))
+    copies = stored(found.groupBy(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash"))
+                    .agg(F.count("*").alias("n"), F.bool_and(first).alias("first"))
+                    .where("n > 1 or not first"), "copies")
+    is_copy = F.col(id_col).eqNullSafe(F.col("copy_id")) & (F.xxhash64(text_col) == F.col("copy_hash"))
+    single = docs.join(sent_if_small(copies), is_copy, "left_anti")
+    repeated = copies.where("first")
+    if repeated.isEmpty():
+        return single
+    same = Window.partitionBy(id_col, F.xxhash64(text_col)).orderBy(F.xxhash64(F.to_json(F.struct(*docs.columns))))
+    one_each = (docs.join(sent_if_small(repeated), is_copy, "left_semi")
+                .withColumn("row_of_copies", F.row_number().over(same))
+                .where("row_of_copies = 1").select(*docs.columns))
+    return single.union(one_each)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from letralake.llm.components import connected_components
 from letralake.llm.similarity_join import keep_one_each, similar_documents
-from tests.llm.rows import documents, odd_documents, prose, words
+from tests.llm.rows import SCHEMA, documents, odd_documents, prose, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -90,6 +90,22 @@ def test_odd_rows_short_texts_and_empty_table(spark):
     assert sorted(r["doc_id"] for r in keep_one_each(short, found).collect()) == [0, 2, 3, 4, 5]
 
 
+def test_one_row_of_each_component_stays(spark):
+    a, b, c, d = (prose(40, i) for i in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a),  # repeated rows, further copies
+            (None, b), (None, b), (None, edited(b, 1, 1)),  # no id at all
+            (3, c), (3, d), (3, d), (4, c),  # two texts under one id
+            (5, None), (5, None), (6, ""), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s0", 1) for i, t in rows], SCHEMA)
+    kept = [(r["doc_id"], r["text"]) for r in keep_one_each(docs, similar_documents(docs)).collect()]
+    of_b = [x for x in kept if x in ((None, b), (None, edited(b, 1, 1)))]
+    assert len(of_b) == 1
+    assert sorted(map(str, kept)) == sorted(map(str, [(1, a), *of_b, (3, c), (3, d), (5, None), (6, ""), (None, None)]))
+    odd = odd_documents(spark)
+    kept = [r["doc_id"] for r in keep_one_each(odd, similar_documents(odd)).collect()]
+    assert sorted(map(str, kept)) == sorted(map(str, [1, 2, 3, None, 5, 6, 7, 8, 9]))
+
+
 def test_components_of_paths_and_stars(spark):
     rng = random.Random(3)
     path = list(range(100, 160))
