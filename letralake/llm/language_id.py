@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 2 ** 15
-# Rows per language that weights and temperature are fitted on, about.
+# Distinct texts per language that weights and temperature are fitted on, about.
 SAMPLE_PER_LANGUAGE = 1500
 UNKNOWN = "und"
 # Characters looked at together: bounds memory for very long texts.
@@ -132,7 +132,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     """Fit a model on rows with a text and a language; None if there are none."""
     rows = (labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
             .where(F.col("lang").isNotNull() & has_letter(F.col("text"))))
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    # Distinct texts, as the sample holds copies once.
+    sizes = {r["lang"]: r["n"] for r in
+             rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return None
     languages = sorted(sizes)

@@ -1,6 +1,6 @@
 from letralake.llm.jobs import document_languages
 from letralake.llm.language_id import predict_language, train
-from tests.llm.rows import odd_documents
+from tests.llm.rows import odd_documents, prose
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -19,3 +19,15 @@ def test_odd_rows_and_no_labels(spark):
     assert train(odd.where("lang is null")) is None
     assert {r["lang_pred"] for r in predict_language(odd, None).collect()} == {"und"}
     assert predict_language(odd.limit(0), train(odd)).count() == 0
+
+
+def test_copies_take_no_place_in_the_sample(spark):
+    # Made-up languages that differ in their letters.
+    other = str.maketrans("abcdefgh", "qrstuvwx")
+    texts = [prose(12, i) for i in range(200)]
+    rows = [(t, "aa") for t in texts] + [(t.translate(other), "bb") for t in texts]
+    copies = spark.range(20_000).selectExpr("'zzz' as text", "'bb' as lang")
+    model = train(spark.createDataFrame(rows, "text string, lang string").union(copies), sample_per_language=100)
+    unseen = [prose(12, 1000 + i).translate(other) for i in range(50)]
+    judged = predict_language(spark.createDataFrame([(t,) for t in unseen], "text string"), model).collect()
+    assert all(r["lang_pred"] == "bb" and r["score"] > 0.5 for r in judged)
