@@ -4,6 +4,8 @@ A page becomes a flat list of text blocks, in page order. Each block is
 described by its words, the share of them inside links, the same of the
 blocks before and after it, and whether it stands inside an element that by
 its tag, class or id holds menus, notices or the like, or inside an article.
+Names say nothing about an article itself, nor about a wrapper around most of
+the page's words and its article.
 A decision tree trained on a small labelled table of blocks says which are
 main text.
 
@@ -14,6 +16,7 @@ one space and blocks are joined by one. Rows are read one by one.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -46,6 +49,8 @@ sharing sidebar signup social sponsor sponsored subscribe subscription tags teas
 widgets
 """.split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# Those of readers' texts, which can be longer than the article.
+READER_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after",
             "beside", "in_article")
@@ -74,34 +79,96 @@ LABELLED_PAGES = (
      ("article p", 1, 0, 1), ("footer", 4, 0, 0)),
     (("article h1", 12, 0, 1), ("article p", 6, 6, 1), ("article p", 20, 12, 1), ("article div.related li", 6, 6, 0),
      ("article p", 33, 0, 1), ("article section.comments p", 33, 0, 0), ("form p", 5, 0, 0)),
+    # Names and forms around the whole article.
+    (("nav li", 2, 2, 0), ("main.content-has-sidebar h1", 6, 0, 1), ("main.content-has-sidebar p", 70, 1, 1),
+     ("main.content-has-sidebar p", 8, 0, 1), ("main.content-has-sidebar div.sidebar p", 20, 2, 0), ("footer", 6, 1, 0)),
+    (("form div.menu li", 2, 2, 0), ("form div.menu li", 1, 1, 0), ("form div h1", 5, 0, 1), ("form div p", 60, 0, 1),
+     ("form div p", 45, 2, 1), ("form div p", 14, 0, 1), ("form div li", 3, 3, 0), ("form div.footer", 9, 1, 0)),
 )
 
 
-def _stands_for(tag: str, names: str, inside_article: bool) -> str:
+@dataclass
+class _Element:
+    """An open or closed container and what it holds, containers inside included."""
+    tag: str
+    names: str
+    parent: int  # place in the page's list of elements, -1 for none
+    unlinked: int = 0
+    articles: int = 0
+    headlines: int = 0
+
+
+def _is_wrapper(element: _Element, page: _Element, articles_around: int) -> bool:
+    """Whether the element holds most of the page's unlinked words, and no
+    article or headline stands elsewhere."""
+    words = _name_words(element)
+    return (2 * element.unlinked > page.unlinked
+            and element.articles + articles_around == page.articles
+            and (element.headlines == page.headlines or bool(words & ARTICLE_WORDS))
+            and (element.headlines > 0 or not words & READER_WORDS))
+
+
+def _name_words(element: _Element) -> set[str]:
+    return set(re.findall(r"[a-z]+", element.names.lower()))
+
+
+def _stands_for(element: _Element, page: _Element, articles_around: int, inside_article: bool) -> str:
     """What an element says about its text: ``beside``, ``article`` or nothing."""
-    words = set(re.findall(r"[a-z]+", names.lower()))
+    tag, words = element.tag, _name_words(element)
     # An article's own header holds its headline.
     headline = inside_article and (tag == "header" or words & {"header"})
-    if (tag in BESIDE_TAGS or words & BESIDE_WORDS) and not headline:
+    article = tag in ("article", "main")
+    if tag in BESIDE_TAGS - {"form"}:
+        beside = True
+    elif article and not articles_around and not words & READER_WORDS:
+        beside = False
+    else:
+        beside = (tag == "form" or words & BESIDE_WORDS) and not _is_wrapper(element, page, articles_around)
+    if beside and not headline:
         return "beside"
-    return "article" if tag in ("article", "main") or words & ARTICLE_WORDS else ""
+    return "article" if article or words & ARTICLE_WORDS else ""
+
+
+def places(elements: list[_Element], blocks: list[tuple[int, int]]) -> list[tuple[bool, bool]]:
+    """Whether each element's text stands beside the main text, and whether in
+    an article; the last is for text outside all elements. Elements come after
+    their parents. ``blocks`` are elements and their unlinked words."""
+    page = _Element("", "", -1)
+    for at, unlinked in blocks:
+        (elements[at] if at >= 0 else page).unlinked += unlinked
+    for e in reversed(elements):
+        e.articles += e.tag in ("article", "main")
+        above = elements[e.parent] if e.parent >= 0 else page
+        above.unlinked += e.unlinked
+        # Headlines and articles in menus, page headers and the like aren't the page's.
+        if e.tag not in BESIDE_TAGS - {"form"}:
+            above.articles += e.articles
+            above.headlines += e.headlines
+    found, around = [], []
+    for e in elements:
+        beside, article = found[e.parent] if e.parent >= 0 else (False, False)
+        outer = around[e.parent] if e.parent >= 0 else 0
+        kind = _stands_for(e, page, outer, article)
+        found.append((beside or kind == "beside", article or kind == "article"))
+        around.append(outer + (e.tag in ("article", "main")))
+    return [*found, (False, False)]
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, words, linked words, beside, in article)``."""
+    """Collects ``(text, words, linked words, element)``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks, self.parts, self.linked = [], [], 0
-        self.open: list[tuple[str, str]] = []
+        self.elements: list[_Element] = []
+        self.open: list[int] = []
         self.hidden, self.link = "", False
 
     def close_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            kinds = [k for _, k in self.open]
             self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)),
-                                "beside" in kinds, "article" in kinds))
+                                self.open[-1] if self.open else -1))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -119,8 +186,10 @@ class _Blocks(HTMLParser):
             self.link = False
             if tag in CONTAINERS:
                 names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-                inside = any(k == "article" for _, k in self.open)
-                self.open.append((tag, _stands_for(tag, names if tag != "body" else "", inside)))
+                self.elements.append(_Element(tag, names if tag != "body" else "", self.open[-1] if self.open else -1))
+                self.open.append(len(self.elements) - 1)
+            elif tag == "h1" and self.open:
+                self.elements[self.open[-1]].headlines += 1
 
     def handle_startendtag(self, tag, attrs):
         if tag == "br" or tag in BLOCK_TAGS and not self.hidden:
@@ -135,7 +204,7 @@ class _Blocks(HTMLParser):
             self.close_block()
             if tag in CONTAINERS:
                 for i in range(len(self.open) - 1, -1, -1):
-                    if self.open[i][0] == tag:
+                    if self.elements[self.open[i]].tag == tag:
                         del self.open[i:]
                         break
 
@@ -147,11 +216,13 @@ class _Blocks(HTMLParser):
 
 
 def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
+    """``(text, words, linked words, beside, in article)`` of each block."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.close_block()
-    return parser.blocks
+    found = places(parser.elements, [(at, words - linked) for _, words, linked, at in parser.blocks])
+    return [(text, words, linked, *found[at]) for text, words, linked, at in parser.blocks]
 
 
 def block_features(blocks: list[tuple[int, int, bool, bool]]) -> list[tuple[float, ...]]:
@@ -164,13 +235,21 @@ def block_features(blocks: list[tuple[int, int, bool, bool]]) -> list[tuple[floa
 def labelled_blocks(pages=LABELLED_PAGES) -> list[tuple[int, tuple[float, ...]]]:
     rows = []
     for page in pages:
-        blocks = []
+        elements, known, blocks = [], {}, []
         for path, words, linked, _ in page:
-            kinds = []
-            for element in path.split():
+            at, names = -1, path.split()
+            for depth, element in enumerate(names, 1):
                 tag, _, name = element.partition(".")
-                kinds.append(_stands_for(tag, name, "article" in kinds) if tag in CONTAINERS else "")
-            blocks.append((words, linked, "beside" in kinds, "article" in kinds))
+                key = tuple(names[:depth])
+                if tag in CONTAINERS and key not in known:
+                    known[key] = len(elements)
+                    elements.append(_Element(tag, name, at))
+                elif tag == "h1" and at >= 0:
+                    elements[at].headlines += 1
+                at = known.get(key, at)
+            blocks.append((words, linked, at))
+        found = places(elements, [(at, words - linked) for words, linked, at in blocks])
+        blocks = [(words, linked, *found[at]) for words, linked, at in blocks]
         rows += [(b[3], f) for b, f in zip(page, block_features(blocks))]
     return rows
 

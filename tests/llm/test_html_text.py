@@ -19,6 +19,21 @@ def test_article_only(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_names_around_the_whole_article(spark):
+    text = ["A headline of some words", "word " * 50 + "end", "more " * 30 + "end"]
+    article = "<h1>%s</h1><p>%s</p><p>%s</p>" % tuple(text)
+    menu, comments = "<ul class=menu><li><a href=/>Home</a></li></ul>", "<p>%s</p>" % ("said " * 200)
+    wrapped = [f"{menu}<main class='content has-sidebar'>{article}<div class=sidebar><p>{'x ' * 20}</p></div></main>",
+               f"{menu}<article class='post category-social'>{article}</article>",
+               f"<form id=aspnetForm>{menu}<div>{article}</div><div class=footer>About us</div></form>",
+               f"{menu}<div class='page share-on'>{article}</div>",
+               f"{menu}<article>{article}</article><section class=comments><article class=comment>{comments}</article></section>",
+               f"{menu}<div>{article}</div><div class=comments>{comments}</div>"]
+    pages = spark.createDataFrame(list(enumerate(wrapped)), "page_id long, html string")
+    got = {r["page_id"]: r["text"] for r in extract_text(pages).collect()}
+    assert got == {i: " ".join(text) for i in range(len(wrapped))}
+
+
 def test_tree_fits_its_table_and_given_pages(spark, data_dir):
     tree = train_block_tree(spark)
     rows = labelled_blocks()
