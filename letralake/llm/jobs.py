@@ -84,7 +84,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of documents that an earlier document has too."""
-    return substring_dedup.repeated_passages(_table(spark, tables_dir, "documents"))
+    return substring_dedup.repeated_passages(_table(spark, tables_dir, "documents")).drop("text_hash")
 
 
 def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,110 +1,192 @@
-"""Passages that repeat across documents, found by content-defined chunks.
-
-A gear hash rolls over each text's bytes; a chunk ends wherever the hash of
-the last 16 bytes falls below a threshold. The same passage is therefore cut
-the same way wherever it stands, whatever was inserted before it. Chunks are
-compared by digest: a chunk repeats if a document with a smaller id has it
-too, and neighbouring repeated chunks join to one passage.
-
-The document with the smallest id keeps its text. Documents without an id
-count as the last. Rows that share an id are one document. Null and empty
-texts have no chunks.
+"""Passages that documents share with earlier ones, to the character.
+
+Of every stretch of ``min_chars`` characters, the part of a fixed length with
+the lowest hash is the anchor. Neighbouring stretches with the same anchor are
+one run. A shared stretch has the same anchor in both texts, whatever stands
+around it, so none is missed:
+
+1. Runs whose anchor stands in one document only are dropped.
+2. Where an earlier document has the same run, all of it is copied.
+3. Where runs of one anchor differ, as at the ends of a copied passage, each
+   stretch is compared by itself.
+4. Copied stretches that overlap join to one passage. Each of them stands whole
+   in one earlier document, so shorter phrases never add up to a passage.
+
+Documents are told apart by id and text, so rows that repeat both are one.
+They are ordered by id, those without one last, and by the text's hash. The
+first keeps its text. Stretches are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from letralake.llm.columns import bound
+from letralake.llm.columns import bound, stored
 
-# A chunk ends at one in so many bytes, on average.
-CHUNK_BYTES = 24
 # Passages of fewer characters are common phrases rather than copied text.
 MIN_CHARS = 100
-# Bytes looked at together: bounds memory for very long texts.
-SLICE = 4_000_000
-
-_GEAR = np.random.default_rng(2024).integers(0, 2 ** 16, 256, dtype=np.uint16)
-_LAST = 2 ** 63 - 1
-_CHUNKS = pa.schema([("digest", pa.int64()), ("doc_id", pa.int64()),
-                     ("start", pa.int32()), ("stop", pa.int32())])
-
-
-def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """Where chunks end in these UTF-8 bytes; the last is the end itself."""
-    found = []
-    for at in range(0, len(data), SLICE):
-        first = max(0, at - 15)
-        h = _GEAR[data[first:at + SLICE]]
-        for step in (1, 2, 4, 8):  # afterwards h sums up 16 bytes, each shifted by its age
-            older = h[:-step] << np.uint16(step)
-            h[step:] += older
-        cut = np.flatnonzero(h < 2 ** 16 // CHUNK_BYTES) + first + 1
-        found.append(cut[cut > at])
-    ends = np.concatenate([*found, [len(data)]]) if found else np.zeros(0, np.int64)
-    # Never inside a character.
-    inner = ends[ends < len(data)]
-    inner = inner[(data[inner] & 0xC0) != 0x80]
-    return np.append(inner, len(data)).astype(np.int64)
-
-
-def text_chunks(text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
-    """Digest, first and last character (exclusive) of each chunk."""
-    raw = text.encode("utf-8", "surrogatepass")
-    if not raw:
-        return [], np.zeros(0, np.int32), np.zeros(0, np.int32)
-    data = np.frombuffer(raw, np.uint8)
-    ends = chunk_ends(data)
-    starts = np.concatenate([[0], ends[:-1]])
-    view = memoryview(raw)
-    digests = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-    chars = ends if len(raw) == len(text) else np.cumsum((data & 0xC0) != 0x80)[ends - 1]
-    return digests, np.concatenate([[0], chars[:-1]]).astype(np.int32), chars.astype(np.int32)
-
-
-def chunk_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows ``digest, doc_id, start, stop``, one per chunk."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+# Characters looked at together: bounds memory for very long texts.
+SLICE = 200_000
+# Rows sent on together.
+BATCH_ROWS = 200_000
+
+_BASE = 0x9E3779B97F4A7C15
+_MIX = np.uint64(0xD6E8FEB86659FD93)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(n - 1, base, np.uint64)), dtype=np.uint64)
+
+
+def _mixed(h: np.ndarray) -> np.ndarray:
+    h = (h ^ h >> np.uint64(32)) * _MIX
+    return h ^ h >> np.uint64(29)
+
+
+class _Hashes:
+    """Hashes of any stretches of these characters, from running sums."""
+    up, down = _powers(_BASE, 4096), _powers(pow(_BASE, -1, 2 ** 64), 4096)
+
+    def __init__(self, chars: np.ndarray):
+        if len(chars) >= len(self.up):
+            _Hashes.up = _powers(_BASE, 2 * len(chars))
+            _Hashes.down = _powers(pow(_BASE, -1, 2 ** 64), 2 * len(chars))
+        self.sums = np.zeros(len(chars) + 1, np.uint64)
+        np.cumsum(_mixed(chars.astype(np.uint64) + np.uint64(1)) * self.up[:len(chars)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return _mixed((self.sums[stops] - self.sums[starts]) * self.down[starts])
+
+    def all_of_length(self, n: int) -> np.ndarray:
+        return _mixed((self.sums[n:] - self.sums[:-n]) * self.down[:len(self.sums) - n])
+
+
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of every ``width`` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def text_runs(text: str, min_chars: int = MIN_CHARS) -> tuple[np.ndarray, ...]:
+    """Each run's anchor and text, as hashes, and where it starts and stops."""
+    chars = _characters(text)
+    size = max(1, min_chars * 2 // 5)
+    found = [np.zeros((4, 0), np.int64)]
+    for at in range(0, len(chars) - min_chars + 1, SLICE):
+        hashes = _Hashes(chars[at:at + SLICE + min_chars - 1])
+        lowest = _lowest(hashes.all_of_length(size), min_chars - size + 1)
+        starts = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
+        stops = np.append(starts[1:], len(lowest)) + min_chars - 1
+        found.append(np.stack([lowest[starts].view(np.int64), hashes.of(starts, stops).view(np.int64),
+                               starts + at, stops + at]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def text_stretches(text: str, spans: list[tuple[int, int]], min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start of every stretch of ``min_chars`` characters in these spans."""
+    chars = _characters(text)
+    inside = np.zeros(len(chars) + 1, np.int64)
+    starts, stops = np.array(spans, np.int64).T
+    np.add.at(inside, starts, 1)
+    np.add.at(inside, stops - min_chars + 1, -1)
+    wanted = np.flatnonzero(np.cumsum(inside) > 0)
+    found = [np.zeros(0, np.uint64)]
+    for at in range(0, len(chars), SLICE):
+        here = wanted[(wanted >= at) & (wanted < at + SLICE)] - at
+        if len(here):
+            found.append(_Hashes(chars[at:at + SLICE + min_chars]).of(here, here + min_chars))
+    return np.concatenate(found).view(np.int64), wanted
+
+
+def _rows_of_texts(docs: DataFrame, measure: Callable[..., tuple[np.ndarray, ...]], names: list[str],
+                   *inputs: str) -> DataFrame:
+    """Rows ``doc_id, text_hash`` and what ``measure`` finds in each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(keys: pa.RecordBatch, found: list[tuple[int, tuple[np.ndarray, ...]]]) -> pa.RecordBatch:
+            rows = pa.array(np.repeat([i for i, _ in found], [len(f[0]) for _, f in found]), pa.int64())
+            columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*[f for _, f in found])]
+            return pa.RecordBatch.from_arrays([*[c.take(rows) for c in keys.columns[:2]], *columns],
+                                              names=["doc_id", "text_hash", *names])
+
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                digests, starts, stops = text_chunks(text.as_py())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array(digests, np.uint64).view(np.int64)),
-                     pa.array(np.full(len(digests), doc_id.as_py(), np.int64)), pa.array(starts),
-                     pa.array(stops)], schema=_CHUNKS)
+            found, n = [], 0
+            for i in range(batch.num_rows):
+                found.append((i, measure(*[c[i].as_py() for c in batch.columns[2:]])))
+                n += len(found[-1][1][0])
+                if n >= BATCH_ROWS:
+                    yield batch_of(batch, found)
+                    found, n = [], 0
+            if n:
+                yield batch_of(batch, found)
+
+    return (docs.select("doc_id", "text_hash", "text", *inputs)
+            .mapInArrow(run, ", ".join(f"{c} long" for c in ("doc_id", "text_hash", *names))))
+
+
+def _document() -> Column:
+    """Tells documents apart and orders them."""
+    return F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash")
+
 
-    return (docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("doc_id"),
-                        F.col(text_col).alias("text"))
-            .where(F.length("text") > 0)
-            .mapInArrow(cut, "digest long, doc_id long, start int, stop int"))
+def _copied(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the ``first`` document that has the same keys."""
+    return rows.join(rows.groupBy(*keys).agg(F.min("doc").alias("first")), keys)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_chars: int = MIN_CHARS) -> DataFrame:
-    """Rows ``doc_id, start, n_chars, first_doc_id``: passages that documents
-    with smaller ids have too, the first of which is named."""
-    chunks = chunk_rows(docs, id_col, text_col)
-    firsts = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"),
-                                           F.max("doc_id").alias("last_doc_id"))
-              .where("first_doc_id < last_doc_id").drop("last_doc_id"))
-    repeated = (chunks.join(firsts, "digest").where("doc_id > first_doc_id")
-                .groupBy("doc_id", "start", "stop").agg(F.min("first_doc_id").alias("first_doc_id")))
-    in_text = Window.partitionBy("doc_id").orderBy("start", "stop")
-    begins = F.coalesce((F.lag("stop").over(in_text) < F.col("start")).cast("int"), F.lit(1))
-    passages = (repeated.withColumn("begins", begins)
-                .withColumn("passage", F.sum("begins").over(in_text))
-                .groupBy("doc_id", "passage")
-                .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
-                     F.min("first_doc_id").alias("first_doc_id")))
-    return (passages.where(F.col("stop") - F.col("start") >= min_chars)
-            .select(F.nullif("doc_id", F.lit(_LAST)).alias("doc_id"), "start",
-                    (F.col("stop") - F.col("start")).alias("n_chars"), "first_doc_id"))
+    """Rows ``doc_id, text_hash, start, n_chars, first_doc_id``: passages that
+    earlier documents have too. The first document with at least ``min_chars``
+    characters of it is named."""
+    texts = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
+                         F.col(text_col).alias("text")).where(F.length("text") >= min_chars))
+    runs = _rows_of_texts(texts, lambda text: text_runs(text, min_chars), ["anchor", "run", "start", "stop"])
+    of_document = F.xxhash64("doc_id", "text_hash")
+    shared = (runs.groupBy("anchor").agg(F.min(of_document).alias("a"), F.max(of_document).alias("b"))
+              .where("a <> b").select("anchor"))
+    repeated = stored(runs.join(shared, "anchor", "left_semi")
+                      .select("anchor", "run", _document().alias("doc"), "start", "stop"), "runs")
+    marked = stored(_copied(repeated, ["anchor", "run"]), "copied-runs")
+
+    differing = (marked.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b"))
+                 .where("a <> b").select("anchor"))
+    unclear = (marked.where("doc = first").join(differing, "anchor", "left_semi")
+               .groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+               .select("doc.doc_id", "doc.text_hash", "spans"))
+    unclear = unclear.toDF("unclear_id", "unclear_hash", "spans")
+    once = texts.join(unclear, F.col("doc_id").eqNullSafe(F.col("unclear_id"))
+                      & (F.col("text_hash") == F.col("unclear_hash")))
+    stretches = stored(
+        _rows_of_texts(once, lambda text, spans: text_stretches(
+            text, [(s["start"], s["stop"]) for s in spans], min_chars), ["stretch", "start"], "spans")
+        .select("stretch", _document().alias("doc"), "start"), "stretches")
+    columns = ["doc", "start", "stop", "first"]
+    copied = (marked.select(columns)
+              .union(_copied(stretches, ["stretch"]).withColumn("stop", F.col("start") + min_chars).select(columns))
+              .where("doc > first"))
+
+    in_text = Window.partitionBy("doc").orderBy("start", "stop")
+    before = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    return (copied.withColumn("begins", F.coalesce((before <= F.col("start")).cast("int"), F.lit(1)))
+            .withColumn("passage", F.sum("begins").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc", "passage")
+            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first").alias("first"))
+            .select("doc.doc_id", "doc.text_hash", F.col("start").cast("int").alias("start"),
+                    (F.col("stop") - F.col("start")).cast("int").alias("n_chars"),
+                    F.col("first.doc_id").alias("first_doc_id")))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id",

@@ -1,14 +1,44 @@
+import random
+
+from letralake.llm import substring_dedup
 from letralake.llm.line_dedup import remove_widespread_lines
-from letralake.llm.substring_dedup import remove_passages, repeated_passages, text_chunks
+from letralake.llm.substring_dedup import remove_passages, repeated_passages, text_runs, text_stretches
 from tests.llm.rows import SCHEMA, documents, odd_documents, prose
 
 
-def test_chunks_cover_the_text_and_resist_insertions():
-    text = prose(500, 1) + " é日本 " + prose(500, 2)
-    digests, starts, stops = text_chunks(text)
-    assert starts[0] == 0 and stops[-1] == len(text) and (starts[1:] == stops[:-1]).all()
-    shifted = text_chunks("inserted " + text)[0]
-    assert len(set(digests) - set(shifted)) <= 2
+def by_hand(texts, n=100):
+    """Characters of each text that stand in ``n`` in a row of an earlier one."""
+    seen, found = set(), []
+    for text in texts:
+        own = [text[i:i + n] for i in range(len(text) - n + 1)]
+        found.append({i + k for i, part in enumerate(own) if part in seen for k in range(n)})
+        seen.update(own)
+    return found
+
+
+def test_every_shared_character_is_found(spark, monkeypatch):
+    rng = random.Random(4)
+    base = [prose(150, i) for i in range(6)] + ["\u65e5é" * 80 + prose(60, 7), "-" * 300 + prose(30, 8)]
+    texts = list(base)
+    for i in range(150):  # pieces around the least length, of several texts, side by side
+        parts = [prose(rng.randint(0, 20), 100 + i)]
+        for _ in range(rng.randint(1, 5)):
+            source = rng.choice(base)
+            at = rng.randrange(len(source) - 130)
+            parts += [source[at:at + rng.choice((40, 60, 99, 100, 101, 130))], rng.choice(("", "", "|"))]
+        texts.append("".join(parts) + prose(rng.randint(0, 20), 300 + i))
+    found = [set() for _ in texts]
+    for r in repeated_passages(documents(spark, texts)).collect():
+        assert r["n_chars"] >= 100 and r["first_doc_id"] < r["doc_id"]
+        found[r["doc_id"]].update(range(r["start"], r["start"] + r["n_chars"]))
+    assert found == by_hand(texts)
+    # Every stretch is in one run, also where long texts are cut in slices.
+    text = base[0] * 3
+    stretches = text_stretches(text, [(0, len(text))], 100)
+    monkeypatch.setattr(substring_dedup, "SLICE", 170)
+    _, _, starts, stops = text_runs(text)
+    assert [i for a, b in zip(starts, stops) for i in range(a, b - 99)] == list(range(len(text) - 99))
+    assert all((a == b).all() for a, b in zip(stretches, text_stretches(text, [(0, 300), (150, len(text))], 100)))
 
 
 def test_passages_are_found_and_removed(spark):
