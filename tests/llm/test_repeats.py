@@ -53,6 +53,12 @@ def test_passages_are_found_and_removed(spark):
         assert cut[i].startswith(prose(80, i)[:-30]) and cut[i].endswith(prose(50, 100 + i)[30:])
 
 
+def test_phrases_of_several_documents_are_no_passage(spark):
+    phrases = [prose(12, i)[:60] for i in range(6)]
+    docs = documents(spark, [prose(20, 10 + i) + p + prose(20, 20 + i) for i, p in enumerate(phrases)] + ["".join(phrases)])
+    assert repeated_passages(docs).count() == 0
+
+
 def test_lines_of_many_sites_are_removed(spark):
     rows = [(i, f"Shared by all \n{prose(9, i)}\n\nShared by few", "en", f"s{i % 12}" if i < 24 else "s0", 1)
             for i in range(40)]
