@@ -192,7 +192,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``docs`` without these passages, which stay in their first document."""
-    spans = (passages.groupBy(F.col("doc_id").alias("cut_id"))
+    spans = (passages.groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"))
              .agg(F.array_sort(F.collect_list(F.struct("start", "n_chars"))).alias("cut_spans")))
     text = F.col(text_col)
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
@@ -200,6 +200,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
         (s["start"] + s["n_chars"]).alias("at"),
         F.concat(acc["kept"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"])).alias("kept")))
     rest = bound(kept, lambda k: F.concat(k["kept"], F.substring(text, k["at"] + 1, F.length(text))))
-    joined = docs.join(spans, F.col(id_col).eqNullSafe(F.col("cut_id")), "left")
+    joined = docs.join(spans, F.col(id_col).eqNullSafe(F.col("cut_id"))
+                       & (F.xxhash64(text_col) == F.col("cut_hash")), "left")
     return joined.select(*[F.when(F.col("cut_spans").isNull(), text).otherwise(rest).alias(text_col)
                            if c == text_col else F.col(c) for c in docs.columns])

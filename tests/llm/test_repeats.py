@@ -53,6 +53,15 @@ def test_passages_are_found_and_removed(spark):
         assert cut[i].startswith(prose(80, i)[:-30]) and cut[i].endswith(prose(50, 100 + i)[30:])
 
 
+def test_documents_without_or_with_the_same_id(spark):
+    passage, texts = prose(40, 1), [prose(30, i) for i in range(10, 14)]
+    rows = [(None, texts[0] + passage), (None, passage + texts[1]), (None, texts[2]), (7, texts[3] + "|" + texts[2]),
+            (7, texts[3] + "/" + prose(30, 20))]
+    docs = spark.createDataFrame([(i, t, "en", "s0", 1) for i, t in rows], SCHEMA)
+    left = "\n".join(r["text"] for r in remove_passages(docs, repeated_passages(docs)).collect())
+    assert all(left.count(t[5:-5]) == 1 for t in (passage, *texts))
+
+
 def test_phrases_of_several_documents_are_no_passage(spark):
     phrases = [prose(12, i)[:60] for i in range(6)]
     docs = documents(spark, [prose(20, 10 + i) + p + prose(20, 20 + i) for i, p in enumerate(phrases)] + ["".join(phrases)])
