@@ -83,8 +83,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Passages of documents that an earlier document has too."""
-    return substring_dedup.repeated_passages(_table(spark, tables_dir, "documents")).drop("text_hash")
+    """Passages of documents that an earlier document has too, with how many
+    characters their removal takes from the document and the hash of what is left."""
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", "text", F.xxhash64("text").alias("text_hash"), F.length("text").alias("n_before"))
+    passages = stored(substring_dedup.repeated_passages(docs), "passages")
+    cleaned = (substring_dedup.remove_passages(docs, passages)
+               .select(F.col("doc_id").alias("cleaned_id"), F.col("text_hash").alias("cleaned_hash"),
+                       (F.col("n_before") - F.length("text")).alias("n_removed"),
+                       F.sha2("text", 256).alias("left_sha256"))
+               .where("n_removed > 0").distinct())
+    return (passages.join(cleaned, F.col("doc_id").eqNullSafe(F.col("cleaned_id"))
+                          & (F.col("text_hash") == F.col("cleaned_hash")))
+            .select("doc_id", "start", "n_chars", "first_doc_id", "n_removed", "left_sha256"))
 
 
 def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
+import hashlib
 import random
 
-from letralake.llm import substring_dedup
+from letralake.llm import jobs, substring_dedup
 from letralake.llm.line_dedup import remove_widespread_lines
 from letralake.llm.substring_dedup import remove_passages, repeated_passages, text_runs, text_stretches
 from tests.llm.rows import SCHEMA, documents, odd_documents, prose
@@ -62,6 +63,16 @@ def test_documents_without_or_with_the_same_id(spark):
     assert all(left.count(t[5:-5]) == 1 for t in (passage, *texts))
 
 
+def test_job_removes_what_it_lists(spark, scratch):
+    passage, texts = prose(40, 9), [prose(30, i) for i in range(3)]
+    docs = documents(spark, [texts[0] + passage, texts[1] + "|" + passage + "|" + texts[0], texts[2]])
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = jobs.repeated_passages(spark, scratch).collect()
+    assert {(r["doc_id"], r["n_removed"]) for r in rows} == {(1, len(passage) + len(texts[0]))}
+    left = hashlib.sha256((texts[1] + "||").encode()).hexdigest()
+    assert len(rows) == 2 and {r["left_sha256"] for r in rows} == {left}
+
+
 def test_phrases_of_several_documents_are_no_passage(spark):
     phrases = [prose(12, i)[:60] for i in range(6)]
     docs = documents(spark, [prose(20, 10 + i) + p + prose(20, 20 + i) for i, p in enumerate(phrases)] + ["".join(phrases)])
