@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letralake.llm import (decontamination, html_text, language_id, line_dedup, mixing,
-                           quality_ledger, similarity_join, substring_dedup, token_files, url_filter)
+from letralake.llm import (decontamination, html_text, language_id, lexical_search, line_dedup, mixing,
+                           quality_ledger, similarity_join, substring_dedup, token_files, url_filter, warc_bundles)
 from letralake.llm.columns import stored
+from letralake.session import work_folder
 
 # Listed sites and sections, with what to do with their pages.
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -107,3 +109,18 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similarity_join.similar_documents(_table(spark, tables_dir, "documents")).drop("text_hash", "first_hash")
+
+
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return lexical_search.best_documents(_table(spark, tables_dir, "documents"),
+                                         _table(spark, tables_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as web archives, and list the records read back from them."""
+    folder = work_folder(spark, "warc")
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    index = warc_bundles.write_bundles(_table(spark, tables_dir, "pages"), folder, now)
+    return warc_bundles.read_bundles(index, folder, payloads=False).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -197,6 +197,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None, text_col: str
         return pd.DataFrame(out, columns=["lang", "score"])
 
     text = F.col(text_col)
-    judged = judge(F.when(has_letter(text), text))
+    # Marked so that a later filter on the result doesn't run the model again.
+    judged = judge.asNondeterministic()(F.when(has_letter(text), text))
     return docs.withColumn("language_judged", judged).select(
         *docs.columns, F.col("language_judged.lang").alias("lang_pred"), "language_judged.score")
