@@ -37,7 +37,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     folder = work_folder(spark, name)
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    table.stored_in = folder
+    return table
+
+
+def free_disk(spark: SparkSession, *tables: DataFrame) -> None:
+    """Delete these tables, which :func:`stored` wrote and no later step reads,
+    and the shuffle files of finished steps. Spark drops the latter only when
+    its driver collects garbage, which may be long after."""
+    jvm = spark.sparkContext._jvm
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table.stored_in)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    jvm.System.gc()
 
 
 # Rows of a few numbers that may be sent to every executor: some 50 MB.

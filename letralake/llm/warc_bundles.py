@@ -40,6 +40,7 @@ from letralake.llm.columns import stored
 FRAME_BYTES = 1_000_000
 # Compressed size at which a file is closed.
 BUNDLE_BYTES = 256_000_000
+FRAMES_PER_TASK = 16
 LEVEL = 6
 
 # Zstandard seekable format: a skippable frame's number, and the table's last bytes.
@@ -238,6 +239,9 @@ def read_bundles(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), columns.values())],
                                                  names=list(columns))
 
-    frames = index.select("bundle", "frame").distinct().repartition("bundle", "frame").sortWithinPartitions("bundle", "frame")
-    return frames.mapInArrow(read, "record_id long, url string, record_type string, refers_to long, "
+    frames = index.select("bundle", "frame").distinct()
+    # The number is given, as Spark would merge these small rows into one task.
+    tasks = max(1, -(-frames.count() // FRAMES_PER_TASK))
+    dealt = frames.repartitionByRange(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame")
+    return dealt.mapInArrow(read, "record_id long, url string, record_type string, refers_to long, "
                                    "payload_bytes long, payload_digest string, payload binary")
