@@ -31,26 +31,32 @@ def bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
 
 
+# Shuffle files go once a query ends, rather than when the driver collects garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows written as a table in the shared checkpoint folder and read
-    back, so that later steps neither recompute nor depend on one executor."""
+    back, so that later steps neither recompute nor depend on one executor.
+    The shuffle files behind them are deleted."""
     spark: SparkSession = df.sparkSession
     folder = work_folder(spark, name)
-    df.write.parquet(folder)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     table = spark.read.schema(df.schema).parquet(folder)
     table.stored_in = folder
     return table
 
 
-def free_disk(spark: SparkSession, *tables: DataFrame) -> None:
-    """Delete these tables, which :func:`stored` wrote and no later step reads,
-    and the shuffle files of finished steps. Spark drops the latter only when
-    its driver collects garbage, which may be long after."""
-    jvm = spark.sparkContext._jvm
-    for table in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table.stored_in)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-    jvm.System.gc()
+def drop_stored(table: DataFrame) -> None:
+    """Delete a table that :func:`stored` wrote, once no later step reads it."""
+    sc = table.sparkSession.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(table.stored_in)
+    path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
 
 
 # Rows of a few numbers that may be sent to every executor: some 50 MB.

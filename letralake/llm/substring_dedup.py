@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from letralake.llm.columns import bound, free_disk, stored
+from letralake.llm.columns import bound, drop_stored, stored
 
 # Passages of fewer characters are common phrases rather than copied text.
 MIN_CHARS = 100
@@ -159,9 +159,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .where("a <> b").select("anchor"))
     repeated = stored(runs.join(shared, "anchor", "left_semi")
                       .select("anchor", "run", _document().alias("doc"), "start", "stop"), "runs")
-    free_disk(docs.sparkSession)
     marked = stored(_copied(repeated, ["anchor", "run"]), "copied-runs")
-    free_disk(docs.sparkSession, repeated)
+    drop_stored(repeated)
 
     differing = (marked.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b"))
                  .where("a <> b").select("anchor"))
@@ -175,7 +174,6 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         _rows_of_texts(once, lambda text, spans: text_stretches(
             text, [(s["start"], s["stop"]) for s in spans], min_chars), ["stretch", "start"], "spans")
         .select("stretch", _document().alias("doc"), "start"), "stretches")
-    free_disk(docs.sparkSession)
     columns = ["doc", "start", "stop", "first"]
     copied = (marked.select(columns)
               .union(_copied(stretches, ["stretch"]).withColumn("stop", F.col("start") + min_chars).select(columns))
