@@ -7,8 +7,9 @@ around it, so none is missed:
 
 1. Runs whose anchor stands in one document only are dropped.
 2. Where an earlier document has the same run, all of it is copied.
-3. Where runs of one anchor differ, as at the ends of a copied passage, each
-   stretch is compared by itself.
+3. Where runs of one anchor differ, as at the ends of a copied passage, their
+   texts are compared in one task. For the few anchors with very many different
+   runs, each stretch is compared by itself instead, in many tasks.
 4. Copied stretches that overlap join to one passage. Each of them stands whole
    in one earlier document, so shorter phrases never add up to a passage.
 
@@ -34,6 +35,8 @@ MIN_CHARS = 100
 SLICE = 200_000
 # Rows sent on together.
 BATCH_ROWS = 200_000
+# Different runs of one anchor that a single task compares.
+GROUP_RUNS = 1000
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -146,6 +149,54 @@ def _copied(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(rows.groupBy(*keys).agg(F.min("doc").alias("first")), keys)
 
 
+def _shared_in_groups(texts: DataFrame, min_chars: int) -> DataFrame:
+    """Rows ``doc, start, stop, first`` of what runs of one anchor have in common,
+    for anchors of few runs. These runs' texts meet in one task, in the order of
+    their documents."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                text = batch.column(2)[i].as_py()
+                runs = [(s["anchor"], s["start"], text[s["start"]:s["stop"]])
+                        for s in batch.column(3)[i].as_py() if not s["many"]]
+                if runs:
+                    anchors, starts, parts = zip(*runs)
+                    yield pa.RecordBatch.from_arrays(
+                        [*[c.take(pa.array([i] * len(runs))) for c in batch.columns[:2]], pa.array(anchors, pa.int64()),
+                         pa.array(starts, pa.int64()), pa.array(parts, pa.string())],
+                        names=["doc_id", "text_hash", "anchor", "start", "part"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, seen = None, {}
+        for batch in batches:
+            found = []
+            for anchor, doc_id, text_hash, start, part in zip(*[c.to_pylist() for c in batch.columns]):
+                if anchor != group:
+                    group, seen = anchor, {}
+                doc, before = (doc_id, text_hash), None
+                for i in range(len(part) - min_chars + 1):
+                    first = seen.setdefault(part[i:i + min_chars], doc)
+                    if first == doc:
+                        before = None
+                    elif first == before:
+                        found[-1][3] += 1
+                    else:
+                        found.append([doc_id, text_hash, start + i, start + i + min_chars, *first])
+                        before = first
+            yield pa.RecordBatch.from_arrays([pa.array([f[c] for f in found], pa.int64()) for c in range(6)],
+                                             names=["doc_id", "text_hash", "start", "stop", "first_id", "first_hash"])
+
+    parts = (texts.select("doc_id", "text_hash", "text", "spans")
+             .mapInArrow(cut, "doc_id long, text_hash long, anchor long, start long, part string"))
+    found = (parts.repartition("anchor").sortWithinPartitions("anchor", _document(), "start")
+             .select("anchor", "doc_id", "text_hash", "start", "part")
+             .mapInArrow(compare, ", ".join(f"{c} long" for c in ("doc_id", "text_hash", "start", "stop",
+                                                                  "first_id", "first_hash"))))
+    first = F.struct(F.col("first_id").isNull().alias("without_id"), F.col("first_id").alias("doc_id"),
+                     F.col("first_hash").alias("text_hash"))
+    return found.select(_document().alias("doc"), "start", "stop", first.alias("first"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_chars: int = MIN_CHARS) -> DataFrame:
     """Rows ``doc_id, text_hash, start, n_chars, first_doc_id``: passages that
@@ -162,22 +213,26 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     marked = stored(_copied(repeated, ["anchor", "run"]), "copied-runs")
     drop_stored(repeated)
 
-    differing = (marked.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b"))
-                 .where("a <> b").select("anchor"))
-    unclear = (marked.where("doc = first").join(differing, "anchor", "left_semi")
-               .groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    differing = stored(marked.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b"),
+                                                    F.count_if(F.col("doc") == F.col("first")).alias("n"))
+                       .where("a <> b").select("anchor", (F.col("n") > GROUP_RUNS).alias("many")), "differing")
+    unclear = (marked.where("doc = first").join(differing, "anchor")
+               .groupBy("doc").agg(F.collect_set(F.struct("start", "stop", "anchor", "many")).alias("spans"))
                .select("doc.doc_id", "doc.text_hash", "spans"))
     unclear = unclear.toDF("unclear_id", "unclear_hash", "spans")
-    once = texts.join(unclear, F.col("doc_id").eqNullSafe(F.col("unclear_id"))
-                      & (F.col("text_hash") == F.col("unclear_hash")))
+    once = stored(texts.join(unclear, F.col("doc_id").eqNullSafe(F.col("unclear_id"))
+                             & (F.col("text_hash") == F.col("unclear_hash")))
+                  .select("doc_id", "text_hash", "text", "spans"), "unclear-texts")
+    of_many = once.withColumn("spans", F.filter("spans", lambda s: s["many"])).where(F.size("spans") > 0)
     stretches = stored(
-        _rows_of_texts(once, lambda text, spans: text_stretches(
+        _rows_of_texts(of_many, lambda text, spans: text_stretches(
             text, [(s["start"], s["stop"]) for s in spans], min_chars), ["stretch", "start"], "spans")
         .select("stretch", _document().alias("doc"), "start"), "stretches")
     columns = ["doc", "start", "stop", "first"]
     copied = (marked.select(columns)
               .union(_copied(stretches, ["stretch"]).withColumn("stop", F.col("start") + min_chars).select(columns))
-              .where("doc > first"))
+              .where("doc > first")
+              .union(_shared_in_groups(once, min_chars).select(columns)))
 
     in_text = Window.partitionBy("doc").orderBy("start", "stop")
     before = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))

@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+import pytest
+
 from letralake.llm import jobs, substring_dedup
 from letralake.llm.line_dedup import remove_widespread_lines
 from letralake.llm.substring_dedup import remove_passages, repeated_passages, text_runs, text_stretches
@@ -17,7 +19,9 @@ def by_hand(texts, n=100):
     return found
 
 
-def test_every_shared_character_is_found(spark, monkeypatch):
+@pytest.mark.parametrize("group_runs", [2, 1000])
+def test_every_shared_character_is_found(spark, monkeypatch, group_runs):
+    monkeypatch.setattr(substring_dedup, "GROUP_RUNS", group_runs)
     rng = random.Random(4)
     base = [prose(150, i) for i in range(6)] + ["\u65e5é" * 80 + prose(60, 7), "-" * 300 + prose(30, 8)]
     texts = list(base)
