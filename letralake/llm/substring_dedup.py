@@ -1,9 +1,11 @@
 """Passages that documents share with earlier ones, to the character.
 
-Of every stretch of ``min_chars`` characters, the part of a fixed length with
-the lowest hash is the anchor. Neighbouring stretches with the same anchor are
-one run. A shared stretch has the same anchor in both texts, whatever stands
-around it, so none is missed:
+Texts are cut into chunks by their content. A gear hash rolls over the text,
+and each stretch of ``min_chars`` characters takes the lowest hash in it as its
+anchor; a chunk ends where the anchor changes. An insertion so only changes the
+chunks around it. Chunks are variable runs of stretches, compared by digest. A
+shared stretch has the same anchor in both texts, whatever stands around it, so
+none is missed:
 
 1. Runs whose anchor stands in one document only are dropped.
 2. Where an earlier document has the same run, all of it is copied.
@@ -65,8 +67,15 @@ class _Hashes:
     def of(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         return _mixed((self.sums[stops] - self.sums[starts]) * self.down[starts])
 
-    def all_of_length(self, n: int) -> np.ndarray:
-        return _mixed((self.sums[n:] - self.sums[:-n]) * self.down[:len(self.sums) - n])
+
+def gear_hashes(chars: np.ndarray, size: int) -> np.ndarray:
+    """The gear hash of every ``size`` neighbouring characters, a power of two.
+    Each step to the next character shifts the older ones further up and out."""
+    h, width, shift = _mixed(chars.astype(np.uint64) + np.uint64(1)), 1, 64 // size
+    while width < size:
+        h = h[width:] + (h[:-width] << np.uint64(shift * width))
+        width *= 2
+    return h
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -86,11 +95,12 @@ def _characters(text: str) -> np.ndarray:
 def text_runs(text: str, min_chars: int = MIN_CHARS) -> tuple[np.ndarray, ...]:
     """Each run's anchor and text, as hashes, and where it starts and stops."""
     chars = _characters(text)
-    size = max(1, min_chars * 2 // 5)
+    size = 1 << (max(1, min(160, min_chars) * 2 // 5).bit_length() - 1)
     found = [np.zeros((4, 0), np.int64)]
     for at in range(0, len(chars) - min_chars + 1, SLICE):
-        hashes = _Hashes(chars[at:at + SLICE + min_chars - 1])
-        lowest = _lowest(hashes.all_of_length(size), min_chars - size + 1)
+        part = chars[at:at + SLICE + min_chars - 1]
+        hashes = _Hashes(part)
+        lowest = _lowest(gear_hashes(part, size), min_chars - size + 1)
         starts = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
         stops = np.append(starts[1:], len(lowest)) + min_chars - 1
         found.append(np.stack([lowest[starts].view(np.int64), hashes.of(starts, stops).view(np.int64),

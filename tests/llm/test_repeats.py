@@ -1,11 +1,12 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from letralake.llm import jobs, substring_dedup
 from letralake.llm.line_dedup import remove_widespread_lines
-from letralake.llm.substring_dedup import remove_passages, repeated_passages, text_runs, text_stretches
+from letralake.llm.substring_dedup import gear_hashes, remove_passages, repeated_passages, text_runs, text_stretches
 from tests.llm.rows import SCHEMA, documents, odd_documents, prose
 
 
@@ -46,6 +47,15 @@ def test_every_shared_character_is_found(spark, monkeypatch, group_runs):
     assert all((a == b).all() for a, b in zip(stretches, text_stretches(text, [(0, 300), (150, len(text))], 100)))
 
 
+def test_gear_hash_rolls():
+    gears = gear_hashes(np.arange(300, dtype=np.uint32), 1)
+    rolled, by_roll = 0, []
+    for g in gears.tolist():
+        rolled = ((rolled << 2) + g) % 2 ** 64
+        by_roll.append(rolled)
+    assert gear_hashes(np.arange(300, dtype=np.uint32), 32).tolist() == by_roll[31:]
+
+
 def test_passages_are_found_and_removed(spark):
     passage = prose(60, 900)
     texts = [prose(80, i) + " " + (passage if i % 3 == 0 else "") + " " + prose(50, 100 + i) for i in range(30)]
