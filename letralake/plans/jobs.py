@@ -19,6 +19,7 @@ from letralake.operators import analytics as A
 from letralake.operators import cleaning as C
 from letralake.operators import metrics as M
 from letralake.operators import quality as Q
+from letralake.plans import history as H
 from letralake.plans import pipeline as P
 from letralake.plans import raw_lake as R
 from letralake.session import checkpoint_dir, work_folder
@@ -282,7 +283,7 @@ def refresh_changed_partitions(spark: SparkSession, tables_dir: str) -> DataFram
     """Silver of the files landed up to the cutoff, brought up to date with all
     files; returns the partitions that were written again."""
     tables, paths = _tables(spark, tables_dir), _lake(spark, "changed-partitions")
-    P.build_silver(P.files_landed(tables, until=DEFAULT_REFRESH_CUTOFF), paths.silver)
+    P.publish_silver(P.silver_rows(P.files_landed(tables, until=DEFAULT_REFRESH_CUTOFF)), paths.silver)
     return P.refresh_changed_partitions(tables, paths.silver, f"{paths.root}/staging")
 
 
@@ -344,9 +345,13 @@ def ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.merge_manifest(spark, manifest, paths.manifest)
 
 
+def _raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/raw_files.parquet")
+
+
 def _delivered_files(spark: SparkSession, tables_dir: str, paths: P.LakePaths) -> DataFrame:
     """Store the delivered files (``raw_files``) in Bronze; returns the manifest."""
-    return R.store_files(spark.read.parquet(f"{tables_dir.rstrip('/')}/raw_files.parquet"), paths)
+    return R.store_files(_raw_files(spark, tables_dir), paths)
 
 
 def store_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,6 +371,23 @@ def lake_from_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.build_from_bronze(spark, paths)
 
 
+def silver_snapshots_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's figures as they stood at the end of every month with a delivery."""
+    paths = _lake(spark, "monthly")
+    files = _raw_files(spark, tables_dir)
+    R.store_files(files, paths)
+    months = files.select(F.trunc("delivered_at", "month").alias("mes")).distinct().orderBy("mes").collect()
+    return H.publish_monthly_silver(spark, paths, [r.mes for r in months])
+
+
+def file_correction_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring Silver up to date with all deliveries, and list what corrected files changed."""
+    paths = _lake(spark, "corrections")
+    _delivered_files(spark, tables_dir, paths)
+    R.build_from_bronze(spark, paths)
+    return H.correction_changes(spark, paths)
+
+
 def expand_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return B.expand_archives(t.landed, t.archives)

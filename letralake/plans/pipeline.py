@@ -5,7 +5,9 @@ Layout under ``root``::
     bronze/manifest               ingestion manifest (fonte, arquivo, ...)
     bronze/objetos                stored files and archive members, with their bytes
     bronze/leitura                which stored CSVs could be read, and why not
-    silver/alfabetizacao_integrado  Parquet partitioned by ano, uf
+    silver/alfabetizacao_integrado  Parquet partitioned by ano, uf; with versions
+                                   where full rebuilds publish it
+    silver/alfabetizacao_integrado_mensal  Silver at the end of each month, as versions
     gold/<dataset>                 one Parquet dataset per Gold output
     quality/report                 the quality report
 
@@ -33,6 +35,7 @@ from letralake.sinks.parquet import (
     write_partitioned,
     write_table,
 )
+from letralake.sinks.snapshots import SnapshotTable
 from letralake.sources import bronze as B
 from letralake.sources.landed import LandingTables
 
@@ -59,6 +62,10 @@ class LakePaths:
     def silver(self) -> str:
         return f"{self.root.rstrip('/')}/silver/{S.SILVER_TABLE}"
 
+    @property
+    def monthly_silver(self) -> str:
+        return f"{self.root.rstrip('/')}/silver/{S.SILVER_TABLE}_mensal"
+
     def gold(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/gold/{name}"
 
@@ -86,8 +93,11 @@ def silver_rows(tables: LandingTables, run_ts: Column | None = None,
 
 def read_silver(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """Silver as stored, columns in their logical order; None if absent.
-    ``schema`` is that of a Silver table with columns of its own."""
-    df = read_parquet_folder(spark, path, schema=schema or S.SILVER_DDL)
+    ``schema`` is that of a Silver table with columns of its own. Where versions
+    are published (:func:`publish_silver`), this is the newest."""
+    df = silver_versions(spark, path).read(schema or S.SILVER_DDL)
+    if df is None:
+        df = read_parquet_folder(spark, path, schema=schema or S.SILVER_DDL)
     return None if df is None else df.select(*(schema.names if schema else S.SILVER_COLUMNS))
 
 
@@ -108,6 +118,18 @@ def build_silver(tables: LandingTables, silver_path: str, run_ts: Column | None
     return silver if silver is not None else empty_silver(spark)
 
 
+def silver_versions(spark: SparkSession, path: str) -> SnapshotTable:
+    return SnapshotTable(spark, path, SILVER_PARTITIONS)
+
+
+def publish_silver(rows: DataFrame, path: str) -> DataFrame:
+    """Publish these rows as all of Silver and return it as stored. Rows and
+    partitions that they lack are gone from then on; earlier versions stay
+    readable (:class:`letralake.sinks.snapshots.SnapshotTable`)."""
+    silver_versions(rows.sparkSession, path).replace(rows)
+    return read_silver(rows.sparkSession, path, rows.schema)
+
+
 GOLD_BUILDERS = {
     S.GOLD_MUNICIPALITY_YEAR: M.gold_municipality_year,
     S.GOLD_STATE_TREND: M.gold_state_trend,
@@ -242,27 +264,29 @@ def _partition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def refresh_changed_partitions(tables: LandingTables, silver_path: str, staging: str) -> DataFrame:
-    """Bring stored Silver to what a full rebuild from ``tables`` gives, and
+    """Bring published Silver to what a full rebuild from ``tables`` gives, and
     return the partitions that changed, with their row counts.
 
     The rebuild is written to the empty folder ``staging`` and compared with
-    Silver there; only partitions whose rows differ are written again. After a
-    stop, a rerun finds and writes those that are still different. Files are
-    only ever added to the landing zone, so no partition loses all its rows;
-    if one has, nothing is written and an error says so.
+    Silver there; only partitions whose rows differ are written again, and those
+    that have lost all rows are left out. The result appears as one new version,
+    so a run that stops before changes nothing.
     """
     spark = tables.landed.sparkSession
     checkpoint_dir(spark)
     rebuilt = build_silver(tables, staging)
-    stored = read_parquet_folder(spark, silver_path, schema=S.SILVER_DDL)
+    table = silver_versions(spark, silver_path)
+    stored = table.read(S.SILVER_DDL)
     before = empty_silver(spark) if stored is None else stored
-    # Saved now, as Silver is about to change: a row per changed partition.
+    # A row per changed partition, saved for the steps below.
     changes = _partition_changes(before, rebuilt).checkpoint()
 
-    if not changes.where(F.col("linhas_depois") == 0).isEmpty():
-        raise ValueError("a stored partition has no rows in the rebuild; build Silver in a new folder")
-    keys = changes.select(F.col(S.YEAR).alias("_ano"), F.col(S.STATE).alias("_uf"))
-    changed = rebuilt.join(keys, F.col(S.YEAR).eqNullSafe(F.col("_ano"))
-                           & F.col(S.STATE).eqNullSafe(F.col("_uf")), "left_semi")
-    write_partitioned(changed, silver_path, SILVER_PARTITIONS)
+    def changed(rows: DataFrame) -> DataFrame:
+        keys = changes.select(F.col(S.YEAR).alias("_ano"), F.col(S.STATE).alias("_uf"))
+        return rows.join(keys, F.col(S.YEAR).eqNullSafe(F.col("_ano"))
+                         & F.col(S.STATE).eqNullSafe(F.col("_uf")), "left_semi")
+
+    if not changes.isEmpty():
+        outdated = [] if stored is None else table.folders_of(changed(stored))
+        table.update(changed(rebuilt).select(*S.SILVER_COLUMNS), outdated)
     return changes

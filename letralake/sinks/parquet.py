@@ -23,7 +23,8 @@ class LayoutConflict(RuntimeError):
     """Raised instead of mixing flat and partitioned files in one folder."""
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def fs_and_path(spark: SparkSession, path: str):
+    """The Hadoop file system of this location, and the location as its path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -33,7 +34,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 def folder_layout(spark: SparkSession, path: str) -> str:
     """``missing``, ``empty``, ``flat`` (data files at the top level) or
     ``partitioned`` (``col=value`` folders)."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = fs_and_path(spark, path)
     if not fs.exists(hpath):
         return "missing"
     flat = partitioned = False

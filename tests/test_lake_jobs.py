@@ -68,7 +68,7 @@ def test_changed_partitions_are_the_ones_rewritten(spark, data_dir, scratch):
             found[row.ano, row.uf][tuple(row)] += 1
         return found
 
-    P.build_silver(P.files_landed(tables, until=jobs.DEFAULT_REFRESH_CUTOFF), path)
+    P.publish_silver(P.silver_rows(P.files_landed(tables, until=jobs.DEFAULT_REFRESH_CUTOFF)), path)
     before = by_partition()
     changes = P.refresh_changed_partitions(tables, path, f"{scratch}/first").collect()
     after = by_partition()
@@ -78,3 +78,10 @@ def test_changed_partitions_are_the_ones_rewritten(spark, data_dir, scratch):
         for k in before.keys() | after.keys() if before[k] != after[k]}
     assert 0 < len(changes) < len(after)
     assert P.refresh_changed_partitions(tables, path, f"{scratch}/second").count() == 0
+    # Without some files again, whole partitions have no rows left.
+    fewer = P.files_landed(tables, until=jobs.DEFAULT_REFRESH_CUTOFF)
+    undone = {(r.ano, r.uf): r.linhas_depois for r in P.refresh_changed_partitions(fewer, path, f"{scratch}/third").collect()}
+    had_rows = {k: rows for k, rows in before.items() if rows}
+    assert by_partition() == had_rows
+    assert {k for k, n in undone.items() if n == 0} == after.keys() - had_rows.keys()
+    assert len(P.silver_versions(spark, path).versions()) == 3
