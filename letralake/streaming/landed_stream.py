@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from letralake import schema as S
 from letralake.operators.cleaning import clean_indicator
 from letralake.session import checkpoint_dir
-from letralake.sinks.parquet import read_parquet_folder
+from letralake.sinks.parquet import fs_and_path, read_parquet_folder
 from letralake.sources import bronze as B
 from letralake.sources.landed import LANDED_COLUMNS, accepted_files, load_landing
 
@@ -84,31 +84,52 @@ def cleaning_stream(spark: SparkSession, folder: str, tables_dir: str, work: str
                     pattern: str = "*.parquet", files_per_batch: int = 1) -> None:
     """Clean indicator files as their listing rows arrive, each whole, once.
 
-    Every batch opens the row table in ``tables_dir`` as it then is and reads the
-    range of file ids it needs. A file whose rows have not arrived yet waits in
-    ``espera`` and is tried again by the batches that follow; one that has only
-    a header stays there.
+    Every batch reads the rows of its files from the row table in ``tables_dir`` as
+    it then is. Files whose rows have not arrived yet wait in ``espera``. They are
+    tried again with every later batch and at the end of every start, also when no
+    new listing has come. One that has only a header stays there.
     """
     root = work.rstrip("/")
     checkpoint_dir(spark)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        waited = read_parquet_folder(spark, f"{root}/espera/lote={batch_id - 1}", schema=LISTING_DDL)
-        listed = batch.select(*LANDED_COLUMNS)
-        if waited is not None:
-            listed = listed.unionByName(waited)
-        files = accepted_files(listed, S.INDICATOR).select("file_id")
-        first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+    def clean(listed: DataFrame, name: str) -> None:
         tables = load_landing(spark, tables_dir)
-        rows = tables.indicator_rows.where(F.col("file_id").between(first, last))
-        # Saved, so that both outputs of the batch agree on what has arrived.
-        arrived = rows.join(files, "file_id", "left_semi").select("file_id").distinct().checkpoint()
-        (listed.join(files, "file_id", "left_semi").join(arrived, "file_id", "left_anti")
-         .select(*LANDED_COLUMNS).write.mode("overwrite").parquet(f"{root}/espera/lote={batch_id}"))
+        files = accepted_files(listed, S.INDICATOR).select("file_id")
+        rows = tables.indicator_rows.where(F.col("file_id").isin([r.file_id for r in files.collect()]))
+        # Saved, so that both outputs agree on what has arrived.
+        arrived = rows.select("file_id").distinct().checkpoint()
         ready = replace(tables, landed=listed.join(arrived, "file_id", "left_semi"), indicator_rows=rows)
-        clean_indicator(ready).write.mode("overwrite").parquet(f"{root}/limpo/lote={batch_id}")
+        clean_indicator(ready).write.mode("overwrite").parquet(f"{root}/limpo/{name}")
+        # Last, so that after a stop the same files are tried under the same name.
+        (listed.join(files, "file_id", "left_semi").join(arrived, "file_id", "left_anti")
+         .select(*LANDED_COLUMNS).write.mode("overwrite").parquet(f"{root}/espera/{name}"))
+
+    def tries() -> list[tuple[int, int]]:
+        """Batches and how often their waiting files were tried again, in order."""
+        fs, folder = fs_and_path(spark, f"{root}/espera")
+        found = [s.getPath() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        done = [p.getName().removeprefix("lote=").split("_") for p in found if fs.exists(p.suffix("/_SUCCESS"))]
+        return sorted((int(batch), int(again[0]) if again else 0) for batch, *again in done)
+
+    def waiting(batch: int, again: int) -> DataFrame | None:
+        return read_parquet_folder(spark, f"{root}/espera/lote={batch}" + (f"_{again}" if again else ""), schema=LISTING_DDL)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = [t for t in tries() if t[0] < batch_id]
+        waited = waiting(*before[-1]) if before else None
+        listed = batch.select(*LANDED_COLUMNS)
+        clean(listed if waited is None else listed.unionByName(waited), f"lote={batch_id}")
 
     _run(listing_stream(spark, folder, pattern, files_per_batch), handle, f"{root}/_progress")
+    if not tries():
+        return
+    batch, again = tries()[-1]
+    waited = waiting(batch, again)
+    if waited is not None:
+        rows = load_landing(spark, tables_dir).indicator_rows
+        ids = [r.file_id for r in waited.select("file_id").collect()]
+        if ids and not rows.where(F.col("file_id").isin(ids)).isEmpty():
+            clean(waited, f"lote={batch}_{again + 1}")
 
 
 def read_streamed_clean(spark: SparkSession, work: str) -> DataFrame:

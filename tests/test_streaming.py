@@ -2,7 +2,9 @@
 
 import os
 import shutil
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from letralake.operators.cleaning import clean_indicator
@@ -68,7 +70,8 @@ def test_cleaning_stream_equals_batch(spark, data_dir, scratch):
         normalize(expected.toPandas(), cols), key=repr)
 
 
-def test_files_listed_before_their_rows_are_cleaned_later(spark, data_dir, scratch):
+@pytest.mark.parametrize("listing_first", [True, False])
+def test_files_listed_before_their_rows_are_cleaned_later(spark, data_dir, scratch, listing_first):
     source, folder = f"{data_dir}/sf0.001", f"{scratch}/tables"
     tables = load_landing(spark, source)
     files = [r.source_file for r in tables.indicator_rows.select("source_file").distinct().collect()]
@@ -83,8 +86,17 @@ def test_files_listed_before_their_rows_are_cleaned_later(spark, data_dir, scrat
     LS.cleaning_stream(spark, incoming, folder, work)
     assert 0 < LS.read_streamed_clean(spark, work).count()
     tables.indicator_rows.where(late).write.mode("append").parquet(f"{folder}/literacy_rows.parquet")
-    _stage(spark, chunks[1], incoming, 1)
-    LS.cleaning_stream(spark, incoming, folder, work)
+    if listing_first:
+        _stage(spark, chunks[1], incoming, 1)
+        LS.cleaning_stream(spark, incoming, folder, work)
+    else:  # a start without a new listing, then one more, then the rest
+        for _ in range(2):
+            LS.cleaning_stream(spark, incoming, folder, work)
+        listed = spark.read.parquet(incoming).select("file_id")
+        expected = clean_indicator(replace(tables, landed=tables.landed.join(listed, "file_id", "left_semi")))
+        assert LS.read_streamed_clean(spark, work).count() == expected.count()
+        _stage(spark, chunks[1], incoming, 1)
+        LS.cleaning_stream(spark, incoming, folder, work)
     got, expected = LS.read_streamed_clean(spark, work), clean_indicator(tables)
     cols = [c for c in got.columns if c not in OPEN_COLUMNS]
     assert sorted(normalize(got.toPandas(), cols), key=repr) == sorted(
