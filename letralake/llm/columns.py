@@ -26,6 +26,17 @@ def text_or_empty(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit(""))
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """``rows`` as the one column ``row``, whose fields can't clash with the names
+    that an operator gives to its own columns."""
+    return rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"))
+
+
+def unpacked(names: list[str], **changed: Column) -> list[Column]:
+    """The fields of ``row`` as columns again, some with another value."""
+    return [changed.get(c, F.col("row")[c]).alias(c) for c in names]
+
+
 def bit(position: Column) -> Column:
     """The 64-bit number with only this bit set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letralake.llm.columns import (ascii_lower, bit, bound, sent_if_small, stored,
+from letralake.llm.columns import (ascii_lower, bit, bound, packed, sent_if_small, stored, unpacked,
                                    text_or_empty)
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -137,8 +137,10 @@ def remove_documents(docs: DataFrame, found: DataFrame, id_col: str = "doc_id",
     bad = stored(found.where(is_contaminated())
                  .select(F.col(id_col).alias("bad_id"), F.col("text_hash").alias("bad_hash")),
                  "contaminated")
-    return docs.join(sent_if_small(bad), F.col(id_col).eqNullSafe(F.col("bad_id"))
-                     & (F.xxhash64(text_col) == F.col("bad_hash")), "left_anti")
+    row = F.col("row")
+    return (packed(docs).join(sent_if_small(bad), row[id_col].eqNullSafe(F.col("bad_id"))
+                              & (F.xxhash64(row[text_col]) == F.col("bad_hash")), "left_anti")
+            .select(*unpacked(docs.columns)))
 
 
 def remove_spans(docs: DataFrame, found: DataFrame, id_col: str = "doc_id",
@@ -147,12 +149,11 @@ def remove_spans(docs: DataFrame, found: DataFrame, id_col: str = "doc_id",
     word, cut from the texts."""
     bad = found.where(F.size("hit_words") > 0).select(
         F.col(id_col).alias("bad_id"), F.col("text_hash").alias("bad_hash"), "hit_words")
-    both = docs.join(bad, F.col(id_col).eqNullSafe(F.col("bad_id"))
-                     & (F.xxhash64(text_col) == F.col("bad_hash")), "left")
-    text = F.col(text_col)
+    text = F.col("row")[text_col]
+    both = packed(docs).join(bad, F.col("row")[id_col].eqNullSafe(F.col("bad_id"))
+                             & (F.xxhash64(text) == F.col("bad_hash")), "left")
     rest = bound(F.regexp_extract_all(text, F.lit(_WORD_AND_GAP), F.lit(0)), lambda p: F.array_join(
         F.transform(F.array_except(F.sequence(F.lit(0), F.size(p) - 1), F.col("hit_words")),
                     lambda i: F.get(p, i)), ""))
-    return both.select(*[F.when(F.col("hit_words").isNull(), text).otherwise(
-        F.concat(F.regexp_extract(text, _GAP_AT_START, 0), rest)).alias(text_col)
-        if c == text_col else F.col(c) for c in docs.columns])
+    return both.select(*unpacked(docs.columns, **{text_col: F.when(F.col("hit_words").isNull(), text).otherwise(
+        F.concat(F.regexp_extract(text, _GAP_AT_START, 0), rest))}))

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from letralake.llm.columns import packed, unpacked
+
 BUCKETS = 2 ** 15
 # Distinct texts per language that weights and temperature are fitted on, about.
 SAMPLE_PER_LANGUAGE = 1500
@@ -196,8 +198,8 @@ def predict_language(docs: DataFrame, model: LanguageModel | None, text_col: str
             out.append((m.languages[best], min(1.0, float(p[best]))))
         return pd.DataFrame(out, columns=["lang", "score"])
 
-    text = F.col(text_col)
+    text = F.col("row")[text_col]
     # Marked so that a later filter on the result doesn't run the model again.
     judged = judge.asNondeterministic()(F.when(has_letter(text), text))
-    return docs.withColumn("language_judged", judged).select(
-        *docs.columns, F.col("language_judged.lang").alias("lang_pred"), "language_judged.score")
+    return packed(docs).select("row", judged.alias("judged")).select(
+        *unpacked(docs.columns), F.col("judged.lang").alias("lang_pred"), "judged.score")

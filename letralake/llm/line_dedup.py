@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letralake.llm.columns import stored
+from letralake.llm.columns import packed, stored, unpacked
 
 # Distinct sites that make a line boilerplate.
 MIN_SITES = 10
@@ -61,12 +61,12 @@ def remove_widespread_lines(docs: DataFrame, text_col: str = "text", site_col: s
                          F.explode(F.array_distinct(_line_hashes(text))).alias("line"))
              .join(wide, "line", "left_semi")
              .groupBy("of_text").agg(F.collect_set("line").alias("wide_lines")))
+    text = F.col("row")[text_col]
     hashes = F.arrays_zip(F.split(text, "\n").alias("line"), _line_hashes(text).alias("hash"))
     kept = F.filter(hashes, lambda x: x["hash"].isNull() | ~F.array_contains("wide_lines", x["hash"]))
-    joined = docs.join(found, F.xxhash64(text) == F.col("of_text"), "left")
+    joined = packed(docs).join(found, F.xxhash64(text) == F.col("of_text"), "left")
     cleaned = F.when(F.col("wide_lines").isNotNull(), F.transform(kept, lambda x: x["line"]))
     return (joined.withColumn("kept_lines", cleaned)
-            .select(*[F.coalesce(F.array_join("kept_lines", "\n"), text).alias(text_col)
-                      if c == text_col else F.col(c) for c in docs.columns],
+            .select(*unpacked(docs.columns, **{text_col: F.coalesce(F.array_join("kept_lines", "\n"), text)}),
                     F.coalesce(F.size(F.split(text, "\n")) - F.size(F.when(
                         F.col("kept_lines").isNotNull(), F.col("kept_lines"))), F.lit(0)).alias("lines_removed")))

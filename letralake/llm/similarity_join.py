@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from letralake.llm.columns import sent_if_small, stored
+from letralake.llm.columns import packed, sent_if_small, stored, unpacked
 from letralake.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -396,13 +396,14 @@ def keep_one_each(docs: DataFrame, found: DataFrame, id_col: str = "doc_id",
     copies = stored(found.groupBy(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash"))
                     .agg(F.count("*").alias("n"), F.bool_and(first).alias("first"))
                     .where("n > 1 or not first"), "copies")
-    is_copy = F.col(id_col).eqNullSafe(F.col("copy_id")) & (F.xxhash64(text_col) == F.col("copy_hash"))
-    single = docs.join(sent_if_small(copies), is_copy, "left_anti")
+    row, rows = F.col("row"), packed(docs)
+    is_copy = row[id_col].eqNullSafe(F.col("copy_id")) & (F.xxhash64(row[text_col]) == F.col("copy_hash"))
+    single = rows.join(sent_if_small(copies), is_copy, "left_anti").select(*unpacked(docs.columns))
     repeated = copies.where("first")
     if repeated.isEmpty():
         return single
-    same = Window.partitionBy(id_col, F.xxhash64(text_col)).orderBy(F.xxhash64(F.to_json(F.struct(*docs.columns))))
-    one_each = (docs.join(sent_if_small(repeated), is_copy, "left_semi")
+    same = Window.partitionBy(row[id_col], F.xxhash64(row[text_col])).orderBy(F.xxhash64(F.to_json("row")))
+    one_each = (rows.join(sent_if_small(repeated), is_copy, "left_semi")
                 .withColumn("row_of_copies", F.row_number().over(same))
-                .where("row_of_copies = 1").select(*docs.columns))
+                .where("row_of_copies = 1").select(*unpacked(docs.columns)))
     return single.union(one_each)

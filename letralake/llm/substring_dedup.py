@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from letralake.llm.columns import bound, drop_stored, stored
+from letralake.llm.columns import bound, drop_stored, packed, stored, unpacked
 
 # Passages of fewer characters are common phrases rather than copied text.
 MIN_CHARS = 100
@@ -260,13 +260,13 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
     """``docs`` without these passages, which stay in their first document."""
     spans = (passages.groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"))
              .agg(F.array_sort(F.collect_list(F.struct("start", "n_chars"))).alias("cut_spans")))
-    text = F.col(text_col)
+    text = F.col("row")[text_col]
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
     kept = F.aggregate("cut_spans", begin, lambda acc, s: F.struct(
         (s["start"] + s["n_chars"]).alias("at"),
         F.concat(acc["kept"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"])).alias("kept")))
     rest = bound(kept, lambda k: F.concat(k["kept"], F.substring(text, k["at"] + 1, F.length(text))))
-    joined = docs.join(spans, F.col(id_col).eqNullSafe(F.col("cut_id"))
-                       & (F.xxhash64(text_col) == F.col("cut_hash")), "left")
-    return joined.select(*[F.when(F.col("cut_spans").isNull(), text).otherwise(rest).alias(text_col)
-                           if c == text_col else F.col(c) for c in docs.columns])
+    joined = packed(docs).join(spans, F.col("row")[id_col].eqNullSafe(F.col("cut_id"))
+                               & (F.xxhash64(text) == F.col("cut_hash")), "left")
+    return joined.select(*unpacked(docs.columns, **{
+        text_col: F.when(F.col("cut_spans").isNull(), text).otherwise(rest)}))

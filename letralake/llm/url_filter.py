@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letralake.llm.columns import ascii_lower, bit, text_or_empty
+from letralake.llm.columns import ascii_lower, bit, packed, text_or_empty, unpacked
 
 # Bits set per key, words of 64 bits per block, and the most blocks a filter
 # may have: 2**17 blocks of 256 bits are 4 MB, so the filter can always be
@@ -90,10 +90,11 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_col: str = "url",
     while blocks * KEYS_PER_BLOCK < size and blocks < MAX_BLOCKS:
         blocks *= 2
 
-    judged = (pages.drop("host", "path", "rule", "verdict")
-              .withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))}))
+    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    url = F.col("row")[url_col]
+    judged = packed(pages).select("row", url_host(url).alias("host"), url_path(url).alias("path"))
     if not shapes:
-        return judged.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
+        return judged.select(*unpacked(kept), "host", "path").withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
 
     keys = F.filter(F.array(*[
         F.when(F.length("path") >= chars, F.struct(
@@ -116,5 +117,5 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_col: str = "url",
             .agg(F.max(F.struct(F.length("rule").alias("n"), "rule", "listed_verdict")).alias("best"))
             .select("host", "path", F.struct("best.rule", "best.listed_verdict").alias("judged_by")))
     return (judged.join(best, ["host", "path"], "left")
-            .select(*judged.columns, "judged_by.rule",
+            .select(*unpacked(kept), "host", "path", "judged_by.rule",
                     F.coalesce("judged_by.listed_verdict", F.lit(default)).alias("verdict")))
