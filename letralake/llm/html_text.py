@@ -4,6 +4,8 @@ A page becomes a flat list of text blocks, in page order. Each block is
 described by its words, the share of them inside links, the same of the
 blocks before and after it, and whether it stands inside an element that by
 its tag, class or id holds menus, notices or the like, or inside an article.
+Further features say whether it is a headline, whether the page has an article
+elsewhere, and whether the page's main headline is still to come.
 Names say nothing about an article itself, nor about a wrapper around most of
 the page's words and its article.
 A decision tree trained on a small labelled table of blocks says which are
@@ -53,7 +55,8 @@ ARTICLE_WORDS = frozenset("article content entry main post story".split())
 READER_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after",
-            "beside", "in_article")
+            "beside", "in_article", "headline", "outside", "ahead")
+HEADLINES = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 # The labelled table: pages as blocks in order. A block is the elements around
 # it, its words, how many of them are linked, and 1 for main text.
@@ -84,6 +87,45 @@ LABELLED_PAGES = (
      ("main.content-has-sidebar p", 8, 0, 1), ("main.content-has-sidebar div.sidebar p", 20, 2, 0), ("footer", 6, 1, 0)),
     (("form div.menu li", 2, 2, 0), ("form div.menu li", 1, 1, 0), ("form div h1", 5, 0, 1), ("form div p", 60, 0, 1),
      ("form div p", 45, 2, 1), ("form div p", 14, 0, 1), ("form div li", 3, 3, 0), ("form div.footer", 9, 1, 0)),
+    # Headlines that are links, as on many blogs, and lists of other articles' headlines.
+    (("nav li", 1, 1, 0), ("article h1", 6, 6, 1), ("article p", 50, 1, 1), ("article h2", 4, 4, 1), ("article p", 30, 0, 1),
+     ("div h3", 7, 7, 0), ("div h3", 8, 8, 0), ("div h3", 6, 6, 0)),
+    (("div li", 1, 1, 0), ("div li", 2, 2, 0), ("div h1", 7, 7, 1), ("div p", 64, 1, 1), ("div p", 38, 0, 1),
+     ("div h2", 5, 5, 1), ("div p", 44, 0, 1), ("div h3", 7, 7, 0), ("div h3", 5, 5, 0), ("div h3", 9, 9, 0)),
+    # Pages that begin with the article, and menus right before a long block.
+    (("article h1", 7, 0, 1), ("article p", 50, 0, 1), ("article p", 28, 3, 1), ("article p", 5, 1, 1)),
+    (("div h1", 9, 0, 1), ("div p", 62, 3, 1), ("div p", 7, 0, 1), ("div p", 31, 2, 1), ("div li", 2, 2, 0), ("div li", 1, 1, 0)),
+    (("p", 80, 0, 1), ("p", 42, 2, 1), ("p", 15, 0, 1)),
+    (("p", 33, 1, 1), ("p", 54, 0, 1), ("p", 4, 0, 1)),
+    (("h1", 8, 8, 1), ("p", 47, 0, 1), ("p", 66, 4, 1)),
+    (("div li", 1, 1, 0), ("div li", 2, 2, 0), ("div li", 1, 1, 0), ("div p", 90, 2, 1), ("div p", 40, 3, 1), ("div p", 25, 2, 1)),
+    (("div li", 2, 2, 0), ("div li", 3, 3, 0), ("div h1", 14, 0, 1), ("div p", 57, 4, 1), ("div p", 35, 3, 1), ("div li", 4, 4, 0)),
+    (("div li", 1, 1, 0), ("div li", 1, 1, 0), ("div h1", 16, 16, 1), ("div p", 45, 0, 1), ("div p", 52, 4, 1)),
+    # Short linked headlines before short lines, such as a date.
+    (("nav li", 1, 1, 0), ("nav li", 3, 3, 0), ("article h1", 3, 3, 1), ("article p", 4, 0, 1), ("article p", 61, 1, 1)),
+    (("div li", 2, 2, 0), ("div li", 1, 1, 0), ("div h1", 4, 4, 1), ("div p", 9, 0, 1), ("div p", 30, 0, 1), ("div h2", 3, 3, 1), ("div p", 15, 0, 1)),
+    (("main h1", 12, 12, 1), ("main p", 9, 0, 1), ("main p", 120, 1, 1), ("main h2", 3, 3, 1), ("main p", 4, 0, 1), ("main p", 33, 0, 1)),
+    (("h1", 5, 5, 1), ("p", 4, 0, 1), ("p", 9, 0, 1), ("p", 60, 2, 1), ("h3", 6, 6, 0), ("h3", 4, 4, 0), ("h3", 9, 9, 0)),
+    (("div li", 1, 1, 0), ("div li", 3, 3, 0), ("div h1", 10, 10, 1), ("div p", 15, 0, 1), ("div p", 4, 0, 1), ("div p", 70, 1, 1)),
+    # Menus of several words before a long headline.
+    (("div li", 3, 3, 0), ("div li", 2, 2, 0), ("main h1", 16, 0, 1), ("main p", 40, 1, 1), ("main p", 4, 0, 1)),
+    (("div li", 1, 1, 0), ("div li", 3, 3, 0), ("article h1", 15, 15, 1), ("article p", 60, 2, 1), ("footer", 9, 0, 0)),
+    (("div li", 2, 2, 0), ("div li", 3, 3, 0), ("div h1", 16, 0, 1), ("div p", 15, 0, 1), ("div p", 88, 1, 1)),
+    (("nav li", 3, 3, 0), ("div h1", 3, 3, 1), ("div p", 30, 0, 1), ("div p", 60, 1, 1)),
+    (("nav li", 2, 2, 0), ("div h1", 11, 11, 1), ("div p", 4, 0, 1), ("div p", 77, 1, 1)),
+    # Short paragraphs with links in them.
+    (("nav li", 2, 2, 0), ("div h1", 6, 6, 1), ("div p", 15, 2, 1), ("div p", 12, 3, 1), ("div p", 15, 2, 1), ("div p", 60, 1, 1)),
+    (("div li", 2, 2, 0), ("div li", 1, 1, 0), ("div h1", 7, 0, 1), ("div p", 14, 3, 1), ("div p", 30, 2, 1), ("div p", 11, 2, 1)),
+    (("nav li", 1, 1, 0), ("article h1", 8, 8, 1), ("article p", 15, 2, 1), ("article p", 11, 3, 1), ("article p", 45, 0, 1)),
+    (("main h1", 5, 5, 1), ("main p", 12, 2, 1), ("main p", 15, 1, 1), ("main p", 30, 2, 1), ("div", 20, 0, 0)),
+    # Notices without a telling name.
+    (("nav li", 2, 2, 0), ("main h1", 6, 6, 1), ("main p", 55, 1, 1), ("main p", 35, 0, 1), ("div", 15, 2, 0), ("div p", 40, 0, 0), ("div p", 12, 0, 0)),
+    (("nav li", 1, 1, 0), ("article h1", 9, 0, 1), ("article p", 81, 2, 1), ("article p", 26, 0, 1), ("div p", 21, 0, 0), ("div p", 60, 1, 0), ("div", 8, 0, 0)),
+    (("article h1", 4, 0, 1), ("article p", 44, 0, 1), ("article p", 90, 3, 1), ("div", 33, 1, 0), ("div p", 25, 0, 0)),
+    (("div", 24, 1, 0), ("nav li", 1, 1, 0), ("article h1", 5, 0, 1), ("article p", 48, 0, 1), ("article p", 3, 0, 1), ("div", 18, 0, 0)),
+    (("div p", 19, 0, 0), ("main h1", 8, 8, 1), ("main p", 75, 2, 1), ("main p", 22, 0, 1), ("div p", 30, 2, 0)),
+    (("div", 26, 1, 0), ("div li", 1, 1, 0), ("div li", 1, 1, 0), ("div h1", 6, 0, 1), ("div p", 58, 0, 1), ("div p", 41, 1, 1)),
+    (("div", 17, 0, 0), ("div li", 2, 2, 0), ("div h1", 9, 9, 1), ("div p", 49, 0, 1), ("div p", 71, 1, 1)),
 )
 
 
@@ -155,21 +197,21 @@ def places(elements: list[_Element], blocks: list[tuple[int, int]]) -> list[tupl
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, words, linked words, element)``."""
+    """Collects ``(text, words, linked words, element, headline)``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks, self.parts, self.linked = [], [], 0
         self.elements: list[_Element] = []
         self.open: list[int] = []
-        self.hidden, self.link = "", False
+        self.hidden, self.link, self.headline = "", False, ""
 
     def close_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
             self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)),
-                                self.open[-1] if self.open else -1))
-        self.parts, self.linked = [], 0
+                                self.open[-1] if self.open else -1, self.headline))
+        self.parts, self.linked, self.headline = [], 0, ""
 
     def handle_starttag(self, tag, attrs):
         if self.hidden and tag not in ("body", "article", "main"):
@@ -183,7 +225,7 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         elif tag in BLOCK_TAGS:
             self.close_block()
-            self.link = False
+            self.link, self.headline = False, tag if tag in HEADLINES else ""
             if tag in CONTAINERS:
                 names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
                 self.elements.append(_Element(tag, names if tag != "body" else "", self.open[-1] if self.open else -1))
@@ -215,21 +257,26 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.split())
 
 
-def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
-    """``(text, words, linked words, beside, in article)`` of each block."""
+def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool, str]]:
+    """``(text, words, linked words, beside, in article, headline)`` of each block;
+    ``headline`` is its tag if it is one."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.close_block()
-    found = places(parser.elements, [(at, words - linked) for _, words, linked, at in parser.blocks])
-    return [(text, words, linked, *found[at]) for text, words, linked, at in parser.blocks]
+    found = places(parser.elements, [(at, words - linked) for _, words, linked, at, _ in parser.blocks])
+    return [(text, words, linked, *found[at], headline) for text, words, linked, at, headline in parser.blocks]
 
 
-def block_features(blocks: list[tuple[int, int, bool, bool]]) -> list[tuple[float, ...]]:
-    """FEATURES of each block, from its words, linked words and places."""
-    own = [(float(w), linked / w) for w, linked, _, _ in blocks]
+def block_features(blocks: list[tuple[int, int, bool, bool, str]]) -> list[tuple[float, ...]]:
+    """FEATURES of each block, from its words, linked words, places and headline."""
+    own = [(float(w), linked / w) for w, linked, *_ in blocks]
     around = [(0.0, 0.0), *own, (0.0, 0.0)]
-    return [(*own[i], *around[i], *around[i + 2], float(b[2]), float(b[3])) for i, b in enumerate(blocks)]
+    has_article = any(article and not beside for _, _, beside, article, _ in blocks)
+    main_headline = max((i for i, b in enumerate(blocks) if b[4] == "h1" and not b[2]), default=-1)
+    return [(*own[i], *around[i], *around[i + 2], float(beside), float(article), float(bool(headline)),
+             float(has_article and not article), float(i < main_headline))
+            for i, (_, _, beside, article, headline) in enumerate(blocks)]
 
 
 def labelled_blocks(pages=LABELLED_PAGES) -> list[tuple[int, tuple[float, ...]]]:
@@ -247,9 +294,9 @@ def labelled_blocks(pages=LABELLED_PAGES) -> list[tuple[int, tuple[float, ...]]]
                 elif tag == "h1" and at >= 0:
                     elements[at].headlines += 1
                 at = known.get(key, at)
-            blocks.append((words, linked, at))
-        found = places(elements, [(at, words - linked) for words, linked, at in blocks])
-        blocks = [(words, linked, *found[at]) for words, linked, at in blocks]
+            blocks.append((words, linked, at, tag if tag in HEADLINES else ""))
+        found = places(elements, [(at, words - linked) for words, linked, at, _ in blocks])
+        blocks = [(words, linked, *found[at], headline) for words, linked, at, headline in blocks]
         rows += [(b[3], f) for b, f in zip(page, block_features(blocks))]
     return rows
 
@@ -270,7 +317,7 @@ def train_block_tree(spark: SparkSession, pages=LABELLED_PAGES):
     """The decision tree that tells main text from other blocks."""
     rows = [(float(label), Vectors.dense(features)) for label, features in labelled_blocks(pages)]
     table = spark.createDataFrame(rows, ["label", "features"]).coalesce(1)
-    model = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=2, seed=3).fit(table)
+    model = DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=2, impurity="entropy", seed=3).fit(table)
     return _as_tree(model.toDebugString.splitlines()[1:])
 
 

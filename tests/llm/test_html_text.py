@@ -1,4 +1,4 @@
-from letralake.llm.html_text import extract_text, is_main, labelled_blocks, text_blocks, train_block_tree
+from letralake.llm.html_text import FEATURES, extract_text, is_main, labelled_blocks, text_blocks, train_block_tree
 
 # Made-up pages.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head>
@@ -34,6 +34,27 @@ def test_names_around_the_whole_article(spark):
     assert got == {i: " ".join(text) for i in range(len(wrapped))}
 
 
+def test_linked_headlines_and_notices_without_a_name(spark):
+    first, second = "word " * 55 + "end", "more " * 35 + "end"
+    notice = "<div>This site stores small files on your device to remember your choices. <a href=/c>Read more</a></div>"
+    menu, others = "<ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul>", "".join(
+        f"<h3><a href=/{i}>Another article that was written here</a></h3>" for i in range(4))
+    article = f"<h1><a href=/this>What this page says</a></h1><p>{first}</p><p>{second}</p>"
+    wrapped = [f"<nav>{menu}</nav><article>{article}</article>", f"{notice}<nav>{menu}</nav><article>{article}</article><footer>x</footer>",
+               f"<div>{menu}</div><div>{article}</div>", f"{notice}<div>{menu}</div><div>{article}{others}</div>",
+               f"<nav>{menu}</nav><main>{article}</main>{notice}"]
+    pages = spark.createDataFrame(list(enumerate(wrapped)), "page_id long, html string")
+    got = {r["page_id"]: r["text"] for r in extract_text(pages).collect()}
+    assert got == {i: f"What this page says {first} {second}" for i in range(len(wrapped))}
+
+
+def test_neighbours_decide_too(spark):
+    def used(tree):
+        return set() if isinstance(tree, bool) else {FEATURES[tree[0]]} | used(tree[2]) | used(tree[3])
+
+    assert used(train_block_tree(spark)) & {"words_before", "links_before", "words_after", "links_after"}
+
+
 def test_tree_fits_its_table_and_given_pages(spark, data_dir):
     tree = train_block_tree(spark)
     rows = labelled_blocks()
