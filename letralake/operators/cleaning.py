@@ -285,6 +285,10 @@ class Cleaning:
     def _types(self) -> DataFrame:
         return infer_column_types(self.tables, self.spec, self.decimal_comma, header_only=False)
 
+    def parsed(self) -> DataFrame:
+        """Kept rows with their measures as numbers, before any is filled."""
+        return self._parsed
+
     @cached_property
     def _parsed(self) -> DataFrame:
         return parse_measures(self._deduped, self.spec, self.decimal_comma)

@@ -19,6 +19,7 @@ from letralake.operators import analytics as A
 from letralake.operators import cleaning as C
 from letralake.operators import metrics as M
 from letralake.operators import quality as Q
+from letralake.operators import tracing as T
 from letralake.plans import history as H
 from letralake.plans import pipeline as P
 from letralake.plans import raw_lake as R
@@ -179,6 +180,22 @@ def result_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def result_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.result_provenance(_tables(spark, tables_dir))
+
+
+def recover_invalid_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.recover_invalid_codes(_tables(spark, tables_dir))
+
+
+def implausible_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.implausible_results(_tables(spark, tables_dir))
+
+
+def attainment_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.attainment_features(_tables(spark, tables_dir))
+
+
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows checkpointed once to the shared checkpoint folder, so
     analyses that use them in several branches (scalar subqueries, ranks,
