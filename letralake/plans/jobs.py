@@ -18,6 +18,7 @@ from letralake import schema as S
 from letralake.operators import analytics as A
 from letralake.operators import cleaning as C
 from letralake.operators import metrics as M
+from letralake.operators import peers
 from letralake.operators import quality as Q
 from letralake.operators import tracing as T
 from letralake.plans import history as H
@@ -196,6 +197,10 @@ def attainment_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.attainment_features(_tables(spark, tables_dir))
 
 
+def peer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peers.peer_comparison(peers.latest_results(_tables(spark, tables_dir)))
+
+
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows checkpointed once to the shared checkpoint folder, so
     analyses that use them in several branches (scalar subqueries, ranks,
