@@ -525,3 +525,8 @@ def stream_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_clean_indicator(spark: SparkSession, tables_dir: str) -> DataFrame:
     from letralake.streaming import landed_stream
     return landed_stream.run_cleaning_stream(spark, tables_dir, work_folder(spark, "stream-clean"))
+
+
+def stream_target_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from letralake.streaming import verdict_stream
+    return verdict_stream.run_verdict_stream(spark, tables_dir, work_folder(spark, "stream-verdicts"))
