@@ -83,13 +83,20 @@ def gold_municipality_year(silver: DataFrame) -> DataFrame:
     return select_existing(silver, GOLD_MUNICIPALITY_COLUMNS)
 
 
-def exact_mean(column: str) -> Column:
-    """Mean computed on decimals, so it does not depend on the order in which
-    partial sums meet; falls back to a double mean if a value does not fit
-    ``decimal(38,10)``. Halves of the 2-place rounding then round the same
-    way on every run and partitioning."""
-    dec = F.col(column).try_cast("decimal(38,10)")
-    return F.when(F.count(column) == F.count(dec), F.avg(dec).cast("double")).otherwise(F.avg(column))
+def mean_parts(column: str) -> dict[str, Column]:
+    """Aggregates that give a mean (:func:`mean_of_parts`) and can be summed up over
+    parts of a group: the sum in decimals, which doesn't depend on the order of rows,
+    the sum of the values from a billion on, which decimals have no room for, and the count."""
+    small = F.col(column).try_cast("decimal(19,10)")
+    return {"soma": F.sum(small), "soma_grandes": F.sum(F.when(small.isNull(), F.col(column))), "valores": F.count(column)}
+
+
+def mean_of_parts(parts: dict[str, Column]) -> Column:
+    """The mean; null without values. Halves of a later rounding come out the same
+    on every run and partitioning."""
+    n = F.nullif(parts["valores"], F.lit(0))
+    small = F.coalesce(parts["soma"], F.lit(0)).cast("decimal(32,10)") / n.cast("decimal(14,0)")
+    return small.cast("double") + F.coalesce(parts["soma_grandes"], F.lit(0.0)) / n
 
 
 def _rate_summary(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,7 +105,7 @@ def _rate_summary(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
         present = present & F.col(k).isNotNull()
     met = (F.count_if(F.col(S.MET)) if S.MET in silver.columns else F.count(S.CODE))
     return (silver.where(present).groupBy(*keys).agg(
-        round_half_even(exact_mean(S.RATE)).alias("taxa_media"),
+        round_half_even(mean_of_parts(mean_parts(S.RATE))).alias("taxa_media"),
         F.min(S.RATE).alias("taxa_minima"),
         F.max(S.RATE).alias("taxa_maxima"),
         F.count_distinct(S.CODE).alias("qtd_municipios"),

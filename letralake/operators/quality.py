@@ -19,8 +19,8 @@ from letralake.functions import CODE_RE
 REPORT_DDL = "layer string, check string, observed bigint, passed boolean"
 
 
-def _report(spark: SparkSession, layer: str, agg_source: DataFrame | None,
-            checks: list[tuple[str, Column, str]], gate: Column | None = None) -> DataFrame:
+def report(spark: SparkSession, layer: str, agg_source: DataFrame | None,
+           checks: list[tuple[str, Column, str]], gate: Column | None = None) -> DataFrame:
     """One aggregate over ``agg_source`` → one row per check.
 
     ``checks`` holds (name, aggregate, rule) with rule one of ``zero``,
@@ -48,12 +48,16 @@ def bronze_checks(manifest: DataFrame, spark: SparkSession | None = None) -> Dat
     """files_present (objects > 0) and files_nonempty (no object of size 0),
     over every stored object."""
     spark = spark or manifest.sparkSession
-    return _report(spark, "bronze", manifest, [
+    return report(spark, "bronze", manifest, [
         ("files_present", F.count("*"), "positive"),
         ("files_nonempty", F.count_if(F.col("tamanho_bytes") == 0), "zero"),
     ])
 
 
+def out_of_range(percentage: str) -> Column:
+    return (F.col(percentage) < 0) | (F.col(percentage) > 100)
+
+
 def silver_checks(silver: DataFrame | None, spark: SparkSession) -> DataFrame:
     """nonempty, then (only if Silver has rows) unique_key, code_pattern,
     not-null and range checks on the columns present."""
@@ -71,8 +75,8 @@ def silver_checks(silver: DataFrame | None, spark: SparkSession) -> DataFrame:
             checks.append((f"not_null_{c}", F.count_if(F.col(c).isNull()), "zero"))
     for c in (S.RATE, S.TARGET):
         if c in cols:
-            checks.append((f"range_{c}", F.count_if((F.col(c) < 0) | (F.col(c) > 100)), "zero"))
-    return _report(spark, "silver", silver, checks, gate=F.count("*") > 0)
+            checks.append((f"range_{c}", F.count_if(out_of_range(c)), "zero"))
+    return report(spark, "silver", silver, checks, gate=F.count("*") > 0)
 
 
 def gold_checks(datasets: Mapping[str, DataFrame | None], spark: SparkSession) -> DataFrame:
@@ -84,7 +88,7 @@ def gold_checks(datasets: Mapping[str, DataFrame | None], spark: SparkSession) -
         if df is None:
             parts.append(spark.createDataFrame([("gold", f"exists_{name}", 0, False)], REPORT_DDL))
         else:
-            parts.append(_report(spark, "gold", df, [(f"exists_{name}", F.count("*"), "positive")]))
+            parts.append(report(spark, "gold", df, [(f"exists_{name}", F.count("*"), "positive")]))
     ranking = datasets.get(S.GOLD_RANKING)
     if ranking is not None and "ranking_nacional" in ranking.columns:
         parts.append(_gated_single(spark, ranking, "rank_complete",
@@ -107,9 +111,9 @@ def _gated_single(spark: SparkSession, df: DataFrame, name: str, agg: Column, ru
                     rules[rule](F.col("observed")).alias("passed")))
 
 
-def quality_summary(report: DataFrame) -> DataFrame:
+def quality_summary(checks: DataFrame) -> DataFrame:
     """Passed and total checks and one overall verdict (true when empty)."""
-    return report.agg(
+    return checks.agg(
         F.count_if(F.col("passed")).alias("aprovados"),
         F.count("*").alias("total"),
         F.coalesce(F.bool_and(F.col("passed")), F.lit(True)).alias("sucesso"))

@@ -24,6 +24,7 @@ from letralake.operators import tracing as T
 from letralake.plans import history as H
 from letralake.plans import pipeline as P
 from letralake.plans import raw_lake as R
+from letralake.plans import totals
 from letralake.session import checkpoint_dir, work_folder
 from letralake.sinks import parquet as K
 from letralake.sources import bronze as B
@@ -309,6 +310,27 @@ def refresh_changed_partitions(spark: SparkSession, tables_dir: str) -> DataFram
     return P.refresh_changed_partitions(tables, paths.silver, f"{paths.root}/staging")
 
 
+def _silver_brought_up_to_date(spark: SparkSession, tables_dir: str, name: str) -> P.LakePaths:
+    """Silver of the files landed up to the cutoff with the totals of its partitions,
+    then only Silver brought up to date with all files."""
+    tables, paths = _tables(spark, tables_dir), _lake(spark, name)
+    P.publish_silver(P.silver_rows(P.files_landed(tables, until=DEFAULT_REFRESH_CUTOFF)), paths.silver)
+    totals.refresh_rate_parts(spark, paths)
+    P.refresh_changed_partitions(tables, paths.silver, f"{paths.root}/staging")
+    return paths
+
+
+def refresh_gold_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State and country trends after new files, computed again only where they changed."""
+    return totals.refresh_trends(spark, _silver_brought_up_to_date(spark, tables_dir, "trends"))
+
+
+def refresh_silver_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All checks of Silver after new files, from the partitions that changed and the
+    saved totals of the others."""
+    return totals.refresh_checks(spark, _silver_brought_up_to_date(spark, tables_dir, "checks"))
+
+
 def silver_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.refreshed_partitions(_tables(spark, tables_dir), _lake(spark, "inventory").silver,
                                   DEFAULT_REFRESH_CUTOFF)

@@ -4,10 +4,12 @@ Layout under ``root``::
 
     bronze/manifest               ingestion manifest (fonte, arquivo, ...)
     bronze/objetos                stored files and archive members, with their bytes
+    bronze/indice                 where each object is stored
     bronze/leitura                which stored CSVs could be read, and why not
     silver/alfabetizacao_integrado  Parquet partitioned by ano, uf; with versions
                                    where full rebuilds publish it
     silver/alfabetizacao_integrado_mensal  Silver at the end of each month, as versions
+    silver/alfabetizacao_integrado_parciais  totals of every Silver partition, for trends
     gold/<dataset>                 one Parquet dataset per Gold output
     quality/report                 the quality report
 
@@ -69,6 +71,10 @@ class LakePaths:
     def gold(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/gold/{name}"
 
+    @property
+    def rate_parts(self) -> str:
+        return f"{self.root.rstrip('/')}/silver/{S.SILVER_TABLE}_parciais"
+
     @property
     def quality(self) -> str:
         return f"{self.root.rstrip('/')}/quality/report"

@@ -17,9 +17,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +27,13 @@ from letralake.sinks.parquet import fs_and_path
 WRITE = "escrita"
 
 
+def folder_of_row() -> Column:
+    """The folder that a row of :meth:`SnapshotTable.read` comes from."""
+    encoded = F.regexp_extract("_metadata.file_path", rf"/dados/({WRITE}=.*)/[^/]*$", 1)
+    # A plus sign stands for itself in locations.
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 class VersionConflict(RuntimeError):
     """Another run has published this version."""
 
@@ -58,7 +64,10 @@ class SnapshotTable:
         """This version or the newest as a table; None if nothing is published."""
         if not self.versions():
             return None
-        folders = self.folders(version)
+        return self.read_folders(schema, self.folders(version))
+
+    def read_folders(self, schema: str | StructType, folders: Sequence[str]) -> DataFrame:
+        """Only the rows of these folders."""
         if not folders:
             return self.spark.createDataFrame([], schema)
         found = (self.spark.read.schema(schema).option("basePath", f"{self.path}/dados")
@@ -77,8 +86,7 @@ class SnapshotTable:
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The folders that rows of :meth:`read` come from, one for each partition."""
-        files = rows.select(F.regexp_extract("_metadata.file_path", r"/dados/(.*)/[^/]*$", 1).alias("f"))
-        return [unquote(r.f) for r in files.distinct().collect()]
+        return [r.f for r in rows.select(folder_of_row().alias("f")).distinct().collect()]
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write these rows to new folders, and return those."""
