@@ -44,6 +44,13 @@ def listing_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
             .parquet(folder))
 
 
+def listing_files(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Folder and name pattern of the files that hold the ``landed_files`` table,
+    which is one Parquet file or a folder of them."""
+    fs, table = fs_and_path(spark, f"{tables_dir.rstrip('/')}/landed_files.parquet")
+    return (table.toString(), "*.parquet") if fs.getFileStatus(table).isDirectory() else (tables_dir, table.getName())
+
+
 def _run(stream: DataFrame, handle, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
@@ -143,5 +150,6 @@ _CLEAN_DDL = ("co_municipio string, no_municipio string, uf string, ano int, "
 
 
 def run_cleaning_stream(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
-    cleaning_stream(spark, tables_dir, tables_dir, work, pattern="landed_files.parquet")
+    folder, pattern = listing_files(spark, tables_dir)
+    cleaning_stream(spark, folder, tables_dir, work, pattern)
     return read_streamed_clean(spark, work)

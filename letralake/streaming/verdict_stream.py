@@ -19,7 +19,7 @@ from letralake.operators.cleaning import Cleaning
 from letralake.session import checkpoint_dir
 from letralake.sinks.parquet import read_parquet_folder
 from letralake.sources.landed import LANDED_COLUMNS, LandingTables, accepted_files, load_landing
-from letralake.streaming.landed_stream import _run, listing_stream
+from letralake.streaming.landed_stream import _run, listing_files, listing_stream
 
 KEY = [S.CODE, S.YEAR]
 VALUES_DDL = ("co_municipio string, ano int, taxa double, meta double, modified_at timestamp, "
@@ -93,5 +93,6 @@ def read_verdicts(spark: SparkSession, work: str) -> DataFrame:
 
 
 def run_verdict_stream(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
-    verdict_stream(spark, tables_dir, tables_dir, work, pattern="landed_files.parquet")
+    folder, pattern = listing_files(spark, tables_dir)
+    verdict_stream(spark, folder, tables_dir, work, pattern)
     return read_verdicts(spark, work)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from letralake.operators.cleaning import clean_indicator
+from letralake.plans import jobs
 from letralake.sources import bronze as B
 from letralake.sources.landed import load_landing
 from letralake.streaming import landed_stream as LS
@@ -101,3 +102,15 @@ def test_files_listed_before_their_rows_are_cleaned_later(spark, data_dir, scrat
     cols = [c for c in got.columns if c not in OPEN_COLUMNS]
     assert sorted(normalize(got.toPandas(), cols), key=repr) == sorted(
         normalize(expected.toPandas(), cols), key=repr)
+
+
+def test_listing_stored_as_a_folder_of_files(spark, data_dir, scratch):
+    landed = spark.read.parquet(f"{data_dir}/sf0.001/landed_files.parquet")
+    landed.repartition(2).write.parquet(f"{scratch}/landed_files.parquet")
+    for name in ("archive_entries", "literacy_rows", "target_rows"):
+        shutil.copy(f"{data_dir}/sf0.001/{name}.parquet", f"{scratch}/{name}.parquet")
+    for job in (jobs.stream_landed_files, jobs.stream_clean_indicator, jobs.stream_target_verdicts):
+        got, expected = job(spark, scratch), job(spark, f"{data_dir}/sf0.001")
+        cols = [c for c in got.columns if c not in OPEN_COLUMNS]
+        assert got.count() > 0
+        assert sorted(normalize(got.toPandas(), cols), key=repr) == sorted(normalize(expected.toPandas(), cols), key=repr)
