@@ -176,3 +176,11 @@ def test_cleaning_does_not_depend_on_partition_count(spark, data_dir):
     finally:
         spark.conf.set(key, previous)
     assert results[0] == results[1]
+
+
+def test_rows_are_told_apart_by_file_number_rather_than_by_path(spark):
+    cleaning = C.Cleaning(ind(spark, ["1000001;SP;2020;10", "1000002;SP;2020;", "1000003;;2020;"]), S.INDICATOR_SPEC)
+    for frame in (cleaning.plan(), cleaning.cleaned()):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        windows = [line for line in plan.splitlines() if "Window [" in line]
+        assert windows and not any(S.SOURCE_FILE in line for line in windows)
