@@ -10,8 +10,10 @@ none is missed:
 1. Runs whose anchor stands in one document only are dropped.
 2. Where an earlier document has the same run, all of it is copied.
 3. Where runs of one anchor differ, as at the ends of a copied passage, their
-   texts are compared in one task. For the few anchors with very many different
-   runs, each stretch is compared by itself instead, in many tasks.
+   texts are compared in one task. The few anchors with very many different
+   runs are short phrases that many texts use. Their runs are cut again by longer
+   anchors, and again only those in several documents are compared. Where one of
+   these has very many runs too, each stretch is compared by itself, in many tasks.
 4. Copied stretches that overlap join to one passage. Each of them stands whole
    in one earlier document, so shorter phrases never add up to a passage.
 
@@ -92,6 +94,12 @@ def _characters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+def _runs(anchors: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs start and stop, by the anchor of every stretch."""
+    starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+    return starts, np.append(starts[1:], len(anchors)) + min_chars - 1
+
+
 def text_runs(text: str, min_chars: int = MIN_CHARS) -> tuple[np.ndarray, ...]:
     """Each run's anchor and text, as hashes, and where it starts and stops."""
     chars = _characters(text)
@@ -101,13 +109,27 @@ def text_runs(text: str, min_chars: int = MIN_CHARS) -> tuple[np.ndarray, ...]:
         part = chars[at:at + SLICE + min_chars - 1]
         hashes = _Hashes(part)
         lowest = _lowest(gear_hashes(part, size), min_chars - size + 1)
-        starts = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
-        stops = np.append(starts[1:], len(lowest)) + min_chars - 1
+        starts, stops = _runs(lowest, min_chars)
         found.append(np.stack([lowest[starts].view(np.int64), hashes.of(starts, stops).view(np.int64),
                                starts + at, stops + at]))
     return tuple(np.concatenate(found, axis=1))
 
 
+def finer_runs(text: str, spans: list[tuple[int, int]], min_chars: int) -> tuple[np.ndarray, ...]:
+    """Anchor, start and stop of the runs in these spans, by anchors of four
+    fifths of a stretch."""
+    chars, width = _characters(text), max(1, min_chars * 4 // 5)
+    found = [np.zeros((3, 0), np.int64)]
+    for start, stop in spans:
+        for at in range(start, stop - min_chars + 1, SLICE):
+            part = chars[at:min(stop, at + SLICE + min_chars - 1)]
+            first = np.arange(len(part) - width + 1)
+            lowest = _lowest(_Hashes(part).of(first, first + width), min_chars - width + 1)
+            starts, stops = _runs(lowest, min_chars)
+            found.append(np.stack([lowest[starts].view(np.int64), starts + at, stops + at]))
+    return tuple(np.concatenate(found, axis=1))
+
+
 def text_stretches(text: str, spans: list[tuple[int, int]], min_chars: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of every stretch of ``min_chars`` characters in these spans."""
     chars = _characters(text)
@@ -159,6 +181,20 @@ def _copied(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(rows.groupBy(*keys).agg(F.min("doc").alias("first")), keys)
 
 
+def _texts_with_spans(texts: DataFrame, runs: DataFrame, name: str) -> DataFrame:
+    """The texts that have these runs, with all of them as ``spans``."""
+    spans = (runs.groupBy("doc").agg(F.collect_set(F.struct("start", "stop", "anchor", "many")).alias("spans"))
+             .select(F.col("doc.doc_id").alias("of_id"), F.col("doc.text_hash").alias("of_hash"), "spans"))
+    return stored(texts.join(spans, F.col("doc_id").eqNullSafe(F.col("of_id"))
+                             & (F.col("text_hash") == F.col("of_hash")))
+                  .select("doc_id", "text_hash", "text", "spans"), name)
+
+
+def _of_many(texts: DataFrame) -> DataFrame:
+    """These texts with only the spans whose anchor has very many runs."""
+    return texts.withColumn("spans", F.filter("spans", lambda s: s["many"])).where(F.size("spans") > 0)
+
+
 def _shared_in_groups(texts: DataFrame, min_chars: int) -> DataFrame:
     """Rows ``doc, start, stop, first`` of what runs of one anchor have in common,
     for anchors of few runs. These runs' texts meet in one task, in the order of
@@ -226,23 +262,27 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     differing = stored(marked.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b"),
                                                     F.count_if(F.col("doc") == F.col("first")).alias("n"))
                        .where("a <> b").select("anchor", (F.col("n") > GROUP_RUNS).alias("many")), "differing")
-    unclear = (marked.where("doc = first").join(differing, "anchor")
-               .groupBy("doc").agg(F.collect_set(F.struct("start", "stop", "anchor", "many")).alias("spans"))
-               .select("doc.doc_id", "doc.text_hash", "spans"))
-    unclear = unclear.toDF("unclear_id", "unclear_hash", "spans")
-    once = stored(texts.join(unclear, F.col("doc_id").eqNullSafe(F.col("unclear_id"))
-                             & (F.col("text_hash") == F.col("unclear_hash")))
-                  .select("doc_id", "text_hash", "text", "spans"), "unclear-texts")
-    of_many = once.withColumn("spans", F.filter("spans", lambda s: s["many"])).where(F.size("spans") > 0)
+    once = _texts_with_spans(texts, marked.where("doc = first").join(differing, "anchor"), "unclear-texts")
+
+    def places(spans: list[dict]) -> list[tuple[int, int]]:
+        return [(s["start"], s["stop"]) for s in spans]
+
+    finer = stored(_rows_of_texts(_of_many(once), lambda text, spans: finer_runs(text, places(spans), min_chars),
+                                  ["anchor", "start", "stop"], "spans")
+                   .select("anchor", _document().alias("doc"), "start", "stop"), "finer-runs")
+    frequent = (finer.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.count("*").alias("n"))
+                .where("a <> b").select("anchor", (F.col("n") > GROUP_RUNS).alias("many")))
+    phrases = _texts_with_spans(_of_many(once).drop("spans"), finer.join(frequent, "anchor"), "frequent-phrases")
     stretches = stored(
-        _rows_of_texts(of_many, lambda text, spans: text_stretches(
-            text, [(s["start"], s["stop"]) for s in spans], min_chars), ["stretch", "start"], "spans")
+        _rows_of_texts(_of_many(phrases), lambda text, spans: text_stretches(text, places(spans), min_chars),
+                       ["stretch", "start"], "spans")
         .select("stretch", _document().alias("doc"), "start"), "stretches")
     columns = ["doc", "start", "stop", "first"]
     copied = (marked.select(columns)
               .union(_copied(stretches, ["stretch"]).withColumn("stop", F.col("start") + min_chars).select(columns))
               .where("doc > first")
-              .union(_shared_in_groups(once, min_chars).select(columns)))
+              .union(_shared_in_groups(once, min_chars).select(columns))
+              .union(_shared_in_groups(phrases, min_chars).select(columns)))
 
     in_text = Window.partitionBy("doc").orderBy("start", "stop")
     before = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))

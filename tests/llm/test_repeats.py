@@ -109,3 +109,20 @@ def test_odd_rows_and_empty_tables(spark):
     cleaned = remove_widespread_lines(odd)
     assert sorted(map(str, (r["text"] for r in cleaned.collect()))) == sorted(map(str, (r["text"] for r in odd.collect())))
     assert remove_widespread_lines(odd.limit(0)).count() == 0
+
+
+def test_short_phrases_of_many_texts_send_no_stretches(spark, monkeypatch):
+    written = {}
+
+    def stored(rows, name):
+        written[name] = as_before(rows, name)
+        return written[name]
+
+    as_before = substring_dedup.stored
+    monkeypatch.setattr(substring_dedup, "stored", stored)
+    monkeypatch.setattr(substring_dedup, "GROUP_RUNS", 5)
+    phrase = prose(20, 1)[:70]
+    texts = [prose(20, 10 + i) + phrase + prose(20, 50 + i) for i in range(30)]
+    found = repeated_passages(documents(spark, [*texts, texts[0][20:200] + prose(20, 99)]))
+    assert [(r["doc_id"], r["first_doc_id"]) for r in found.collect()] == [(30, 0)]
+    assert written["finer-runs"].count() > 0 and written["stretches"].count() == 0
