@@ -1,5 +1,6 @@
 """Lake jobs that write: partition refresh and catalog registration."""
 
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -85,3 +86,19 @@ def test_changed_partitions_are_the_ones_rewritten(spark, data_dir, scratch):
     assert by_partition() == had_rows
     assert {k for k, n in undone.items() if n == 0} == after.keys() - had_rows.keys()
     assert len(P.silver_versions(spark, path).versions()) == 3
+
+
+def test_silver_is_compared_without_moving_whole_rows(spark):
+    row = dict.fromkeys(S.SILVER_COLUMNS) | {S.CODE: "1200013", S.STATE: "AC", S.YEAR: 2024}
+    other = row | {S.YEAR: 2023}
+
+    def silver(*rows):
+        return spark.createDataFrame([tuple(r.values()) for r in rows], S.SILVER_DDL)
+
+    # The same value in the next column, beside nulls, and a row that is there once more.
+    changes = P._partition_changes(silver(row | {"tx_participacao": 5.0}, row, other),
+                                   silver(row | {"media_proficiencia": 5.0}, row, row, other))
+    assert [tuple(r) for r in changes.collect()] == [(2024, "AC", 2, 3, 1, 2)]
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    moved_by = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert moved_by and not any("tx_participacao" in keys for keys in moved_by)
