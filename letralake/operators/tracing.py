@@ -11,7 +11,7 @@ from letralake import schema as S
 from letralake.functions import is_valid_code, strip
 from letralake.operators import cleaning as C
 from letralake.operators.metrics import municipality_register
-from letralake.session import checkpoint_dir
+from letralake.session import saved
 from letralake.sources.landed import LandingTables
 
 OBSERVED, STATE_MEDIAN, FILE_MEDIAN, ABSENT = "observada", "mediana_uf", "mediana_arquivo", "ausente"
@@ -51,12 +51,11 @@ def _known_form(column: str) -> Column:
 def recover_invalid_codes(tables: LandingTables) -> DataFrame:
     """Result rows with a broken or missing code, and the one municipality that
     cleaned rows with the same name and state have, if it is only one."""
-    checkpoint_dir(tables.landed.sparkSession)
     forms = {"_nome": _known_form(S.NAME), "_uf": _known_form(S.STATE)}
-    clean = (C.Cleaning(tables, S.INDICATOR_SPEC).validated().withColumns(forms)
-             .select(S.CODE, S.YEAR, *forms).distinct().checkpoint())
-    places = (clean.where(F.col("_nome").isNotNull() & F.col("_uf").isNotNull()).groupBy(*forms)
-              .agg(F.count_distinct(S.CODE).alias("candidatos"), F.min(S.CODE).alias("_codigo")))
+    clean = saved(C.Cleaning(tables, S.INDICATOR_SPEC).validated().withColumns(forms)
+                  .select(S.CODE, S.YEAR, *forms).distinct())
+    places = saved(clean.where(F.col("_nome").isNotNull() & F.col("_uf").isNotNull()).groupBy(*forms)
+                   .agg(F.count_distinct(S.CODE).alias("candidatos"), F.min(S.CODE).alias("_codigo")))
     published = clean.select(F.col(S.CODE).alias("co_recuperado"), S.YEAR, F.lit(True).alias("_publicado")).distinct()
     rows = C.read_rows(tables, S.INDICATOR_SPEC, accepted_only=True)
     invalid = (rows.where(~F.coalesce(is_valid_code(strip(S.CODE)), F.lit(False))).withColumns(forms)
@@ -97,14 +96,13 @@ def implausible_results(tables: LandingTables) -> DataFrame:
 def attainment_features(tables: LandingTables) -> DataFrame:
     """One row per municipality and year with a target: whether it was met, and what
     was known before that year. Nothing of the year itself or later enters a feature."""
-    checkpoint_dir(tables.landed.sparkSession)
-    kept = (C.Cleaning(tables, S.INDICATOR_SPEC).validated()
-            .select(S.CODE, S.YEAR, S.NAME, S.STATE, S.RATE, S.SOURCE_FILE).checkpoint())
+    kept = saved(C.Cleaning(tables, S.INDICATOR_SPEC).validated()
+                 .select(S.CODE, S.YEAR, S.NAME, S.STATE, S.RATE, S.SOURCE_FILE))
     targets = C.Cleaning(tables, S.TARGET_SPEC).validated()
     rates = latest_values(kept, tables.landed, S.RATE, "taxa").drop(S.SOURCE_FILE)
     goals = latest_values(targets, tables.landed, S.TARGET, "meta").drop(S.SOURCE_FILE)
     states = municipality_register(kept).select(S.CODE, S.STATE)
-    years = (rates.join(goals, [S.CODE, S.YEAR], "full").join(states, S.CODE, "left").checkpoint())
+    years = saved(rates.join(goals, [S.CODE, S.YEAR], "full").join(states, S.CODE, "left"))
     state_means = (years.where(F.col(S.STATE).isNotNull()).groupBy(S.STATE, (F.col(S.YEAR) + 1).alias(S.YEAR))
                    .agg(F.avg("taxa").alias("taxa_uf")))
     before = Window.partitionBy(S.CODE).orderBy(S.YEAR).rowsBetween(Window.unboundedPreceding, -1)
