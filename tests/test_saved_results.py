@@ -32,3 +32,12 @@ def test_fills_read_saved_medians(spark):
     # Running counts are what medians are found with.
     assert "_cum" not in plan._jdf.queryExecution().optimizedPlan().toString()
     assert [r.mediana_uf for r in plan.where("coluna = 'taxa_alfabetizacao' AND nulos > 0").collect()] == [20.0]
+
+
+def test_fills_are_sent_to_the_rows(spark):
+    header = "co_municipio;ano;meta_alfabetizacao"
+    rows = landing.rows_of(header, ["1000001;2020;50", "1000002;2020;"])
+    tables = landing.build(spark, [("landing/metas_compromisso/a.csv", header, rows)])
+    cleaned = Cleaning(tables, S.TARGET_SPEC).cleaned()
+    assert "rightHint=(strategy=broadcast)" in cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.meta_alfabetizacao for r in cleaned.collect()) == [50.0, 50.0]
