@@ -5,10 +5,10 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letralake.session import work_folder
+from letralake.session import stored as stored
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -42,27 +42,6 @@ def bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
 
 
-# Shuffle files go once a query ends, rather than when the driver collects garbage.
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows written as a table in the shared checkpoint folder and read
-    back, so that later steps neither recompute nor depend on one executor.
-    The shuffle files behind them are deleted."""
-    spark: SparkSession = df.sparkSession
-    folder = work_folder(spark, name)
-    before = spark.conf.get(_FREE_SHUFFLES, "false")
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        df.write.parquet(folder)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    table = spark.read.schema(df.schema).parquet(folder)
-    table.stored_in = folder
-    return table
-
-
 def drop_stored(table: DataFrame) -> None:
     """Delete a table that :func:`stored` wrote, once no later step reads it."""
     sc = table.sparkSession.sparkContext

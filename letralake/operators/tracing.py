@@ -11,7 +11,7 @@ from letralake import schema as S
 from letralake.functions import is_valid_code, strip
 from letralake.operators import cleaning as C
 from letralake.operators.metrics import municipality_register
-from letralake.session import saved
+from letralake.session import saved, small_partitions, stored
 from letralake.sources.landed import LandingTables
 
 OBSERVED, STATE_MEDIAN, FILE_MEDIAN, ABSENT = "observada", "mediana_uf", "mediana_arquivo", "ausente"
@@ -21,9 +21,9 @@ def _traced(cleaning: C.Cleaning, measure: str, origin: str) -> DataFrame:
     """Cleaned rows with the origin of one measure, from what each median pass
     left of its nulls."""
     read = cleaning.parsed().withColumn("_lido", F.col(measure))
-    by_state = (C.apply_fills(read, cleaning.plan(), cleaning.spec, file_pass=False)
+    by_state = (C.apply_fills(read, cleaning.fills(), cleaning.spec, file_pass=False)
                 .withColumn("_por_uf", F.col(measure)))
-    filled = C.apply_fills(by_state, cleaning.plan(), cleaning.spec)
+    filled = C.apply_fills(by_state, cleaning.fills(), cleaning.spec)
     return C.validate_code(filled).select(
         S.SOURCE_FILE, S.LINE_NO, S.CODE, S.YEAR, measure,
         F.when(F.col("_lido").isNotNull(), OBSERVED).when(F.col("_por_uf").isNotNull(), STATE_MEDIAN)
@@ -33,13 +33,14 @@ def _traced(cleaning: C.Cleaning, measure: str, origin: str) -> DataFrame:
 def result_provenance(tables: LandingTables) -> DataFrame:
     """One row per Silver row: file and line of its result and of its target, and
     whether each value was observed or which median filled it."""
-    results = (_traced(C.Cleaning(tables, S.INDICATOR_SPEC), S.RATE, "origem_taxa")
+    results = (_traced(C.Cleaning(tables, S.RATE_SPEC), S.RATE, "origem_taxa")
                .withColumnsRenamed({S.SOURCE_FILE: "arquivo_resultado", S.LINE_NO: "linha_resultado"}))
     targets = (_traced(C.Cleaning(tables, S.TARGET_SPEC), S.TARGET, "origem_meta")
                .withColumnsRenamed({S.SOURCE_FILE: "arquivo_meta", S.LINE_NO: "linha_meta"}))
-    return (results.join(targets, [S.CODE, S.YEAR], "left")
-            .select("arquivo_resultado", "linha_resultado", "arquivo_meta", "linha_meta", S.CODE, S.YEAR,
-                    S.RATE, "origem_taxa", S.TARGET, "origem_meta"))
+    with small_partitions(tables.landed.sparkSession):
+        return stored(results.join(targets, [S.CODE, S.YEAR], "left")
+                      .select("arquivo_resultado", "linha_resultado", "arquivo_meta", "linha_meta", S.CODE, S.YEAR,
+                              S.RATE, "origem_taxa", S.TARGET, "origem_meta"), "provenance")
 
 
 def _known_form(column: str) -> Column:
@@ -96,7 +97,8 @@ def implausible_results(tables: LandingTables) -> DataFrame:
 def attainment_features(tables: LandingTables) -> DataFrame:
     """One row per municipality and year with a target: whether it was met, and what
     was known before that year. Nothing of the year itself or later enters a feature."""
-    kept = saved(C.Cleaning(tables, S.INDICATOR_SPEC).validated()
+    spec = S.with_columns_only(S.INDICATOR_SPEC, [S.NAME, S.RATE])
+    kept = saved(C.Cleaning(tables, spec).validated()
                  .select(S.CODE, S.YEAR, S.NAME, S.STATE, S.RATE, S.SOURCE_FILE))
     targets = C.Cleaning(tables, S.TARGET_SPEC).validated()
     rates = latest_values(kept, tables.landed, S.RATE, "taxa").drop(S.SOURCE_FILE)
